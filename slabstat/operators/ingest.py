@@ -38,6 +38,11 @@ GRADE_COLUMNS = ["tcgplayer_id", "captured_on", "grade", *GRADE_MEASURES]
 # ---------------------------------------------------------------------------
 
 
+def reduce_batch_keep_seq(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Reduce to one row per key by ``order`` and keep the winning ``seq`` as ``_seq``."""
+    return reduce_batch(rows, keys, order).withColumnRenamed("seq", "_seq")
+
+
 def reduce_catalog_rows(rows: DataFrame) -> DataFrame:
     """Per card: updated columns from the highest seq, kept columns from the lowest."""
     return (
@@ -167,3 +172,60 @@ def mover_rows(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
 def graded_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(graded-card rows, grade rows) of graded records of one feed."""
     return graded_card_rows(records), grade_prices(records)
+
+
+GRADED_FEEDS = ("sets", "watch", "search", "movers")
+
+
+def graded_feed_rows(
+    responses: DataFrame, watch_cards: DataFrame | None, feeds: tuple[str, ...] = GRADED_FEEDS
+) -> tuple[DataFrame, DataFrame]:
+    """(graded-card rows, grade rows) of the graded feeds, each row with its seq and hit.
+
+    Set pages, first watch hits of active watched cards, every search hit and
+    enriched market movers, as the four graded ingest jobs read them.
+    """
+    parts = []
+    if "sets" in feeds:
+        parts.append(set_records(responses))
+    if "watch" in feeds and watch_cards is not None:
+        parts.append(watch_records(responses, watch_cards))
+    if "search" in feeds:
+        parts.append(search_records(responses))
+    cards, grades = [], []
+    if parts:
+        records = parts[0].select("seq", "feed", "hit", "fetched_at", "card")
+        for p in parts[1:]:
+            records = records.unionByName(p.select("seq", "feed", "hit", "fetched_at", "card"))
+        c, g = graded_rows(records)
+        cards.append(c.drop("feed"))
+        grades.append(g)
+    if "movers" in feeds:
+        c, g = mover_rows(mover_records(responses))
+        cards.append(c)
+        grades.append(g)
+    card_rows, grade_rows = cards[0], grades[0]
+    for c in cards[1:]:
+        card_rows = card_rows.unionByName(c)
+    for g in grades[1:]:
+        grade_rows = grade_rows.unionByName(g)
+    return card_rows, grade_rows
+
+
+def rebuild_graded_cards(card_rows: DataFrame) -> DataFrame:
+    """The graded dimension as if every row had been upserted in seq order.
+
+    The first write of a card inserts it, so ``number`` comes from its lowest
+    (seq, hit) row; every later write updates the other columns, so they come
+    from its highest.
+    """
+    updated = [c for c in GRADED_UPDATED]
+    return (
+        card_rows.groupBy("tcgplayer_id")
+        .agg(
+            F.max_by(F.struct(*updated), F.struct("seq", "hit")).alias("_last"),
+            F.min_by(F.struct("number"), F.struct("seq", "hit")).alias("_first"),
+        )
+        .select("tcgplayer_id", "_last.*", "_first.*")
+        .select(*GRADED_COLUMNS)
+    )

@@ -202,6 +202,23 @@ def demand_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.demand_ranking(d.mean_interest(interest), g.sales_by_name(t.grade_snapshots, t.graded_cards))
 
 
+def ingest_graded_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four graded ingests applied to all responses at once: highest seq wins per key."""
+    t = Tables(spark, data_dir)
+    store = Store.for_run(spark, "graded-feeds")
+    cards, grades = ing.graded_feed_rows(t.responses, t.watch_cards)
+    merge_dimension(store, "graded_cards", t.graded_cards, cards, ing.upsert_graded_cards)
+    return merge_snapshots(store, "grade_snapshots", t.grade_snapshots, grades, ing.upsert_grade_snapshots)
+
+
+def rebuild_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill: the graded dimension rebuilt from the whole landing history in seq order."""
+    t = Tables(spark, data_dir)
+    cards, _ = ing.graded_feed_rows(t.responses, t.watch_cards)
+    store = Store.for_run(spark, "rebuild")
+    return store.write_dimension("graded_cards", ing.rebuild_graded_cards(cards))
+
+
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return rep.run_report(t.responses, t.watch_sets, t.watch_cards, t.watch_terms)
