@@ -103,7 +103,7 @@ def demand_ranking(means: DataFrame, sales: DataFrame) -> DataFrame:
         "card_name", "search_term", whole_half_even(F.col("mean_interest")).alias("interest"), "sales"
     )
     rows = rows.filter(F.col("interest").isNotNull() & (F.col("interest") != 0))
-    order = [F.col("interest").desc(), F.col("card_name").asc(), F.col("search_term").asc()]
+    order = [F.col("interest").desc(), F.col("card_name").asc_nulls_last(), F.col("search_term").asc()]
     return rank_all(rows, order).select("rank", "card_name", "search_term", "interest", "sales")
 
 

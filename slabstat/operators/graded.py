@@ -135,13 +135,14 @@ def candidate_digest(candidates: DataFrame) -> DataFrame:
     )
 
 
-# Ladder order: sales descending (nulls last), then name, set and image.
-LADDER_ORDER = [
-    F.col("sales").desc_nulls_last(),
-    F.col("name").asc_nulls_last(),
-    F.col("set_name").asc_nulls_last(),
-    F.col("image_url").asc_nulls_last(),
-]
+def ladder_order() -> list[Column]:
+    """Sales descending (nulls last), then name, set and image ascending (nulls last)."""
+    return [
+        F.col("sales").desc_nulls_last(),
+        F.col("name").asc_nulls_last(),
+        F.col("set_name").asc_nulls_last(),
+        F.col("image_url").asc_nulls_last(),
+    ]
 
 
 def ladder_rows(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
@@ -158,14 +159,14 @@ def ladder_rows(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
 
 def grade_ladder(snapshots: DataFrame, cards: DataFrame) -> DataFrame:
     """Grade price ladder per card on the latest capture, ranked by sales."""
-    return rank_all(ladder_rows(snapshots, cards), LADDER_ORDER).select(
+    return rank_all(ladder_rows(snapshots, cards), ladder_order()).select(
         "rank", "name", "set_name", "image_url", "psa10", "psa9", "psa8", "sales", "premium_pct"
     )
 
 
 def featured_grade_ladder(snapshots: DataFrame, cards: DataFrame, fx: DataFrame, k: int = 12) -> DataFrame:
     """The k best-selling ladder rows with their prices in three currencies."""
-    top = top_k(ladder_rows(snapshots, cards), LADDER_ORDER, k).crossJoin(F.broadcast(fx))
+    top = top_k(ladder_rows(snapshots, cards), ladder_order(), k).crossJoin(F.broadcast(fx))
     texts = [price_text(F.col(g), F.col("usd_mxn"), F.col("usd_jpy")).alias(f"{g}_text") for g in LADDER_GRADES]
     return top.select(
         F.col("rank").cast("int").alias("rank"),

@@ -1,0 +1,12 @@
+WITH b AS (
+  SELECT CAST(row_number() OVER (ORDER BY s.sales_count DESC, s.tcgplayer_id, s.grade) AS INTEGER) AS rank,
+         s.tcgplayer_id, s.grade, s.median_usd
+  FROM grade_snapshots s JOIN graded_cards c ON c.tcgplayer_id = s.tcgplayer_id
+  WHERE s.captured_on = (SELECT max(captured_on) FROM grade_snapshots)
+    AND s.grade IN ('psa9', 'psa10', 'cgc10') AND s.median_usd BETWEEN 1 AND 100 AND s.sales_count IS NOT NULL
+  ORDER BY rank LIMIT 45
+)
+SELECT rank, tcgplayer_id, grade, median_usd,
+       CAST(round(median_usd * 0.85, 2) AS DECIMAL(12,2)) AS buy_low,
+       CAST(round(median_usd * 0.90, 2) AS DECIMAL(12,2)) AS buy_high
+FROM b
