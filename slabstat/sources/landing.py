@@ -349,13 +349,9 @@ def fx_rates(responses: DataFrame, default_mxn: float = 18.5, default_jpy: float
 # ---------------------------------------------------------------------------
 
 
-def response_validation(responses: DataFrame) -> DataFrame:
-    """Classify every landed response (one row per ``seq``) as ok or bad with a reason."""
-    per_seq = responses.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value(F.struct("feed", "request_key", "status", "body")).alias("r"),
-    )
-    j = parse(F.col("r.body"), CHECK_BODY)
+def response_verdict(feed: Column, request_key: Column, status: Column, body: Column) -> Column:
+    """Why a landed response is unusable ('network', 'http', 'unparsable', 'empty'), or 'ok'."""
+    j = parse(body, CHECK_BODY)
     data = j["data"]
     data_map = F.try_variant_get(data, "$", "map<string,variant>")
     data_arr = F.try_variant_get(data, "$", "array<variant>")
@@ -365,30 +361,39 @@ def response_validation(responses: DataFrame) -> DataFrame:
         | (F.coalesce(F.size(data_arr), F.lit(1)) == 0)
         | (F.coalesce(F.size(data_map), F.lit(1)) == 0)
     )
-    feed = F.col("r.feed")
+    category = F.try_element_at(data_map, request_key)
     empty = (
         F.when(feed == "fx", F.try_variant_get(j["rates"], "$", "map<string,variant>").isNull())
         .when(
             feed == "movers",
-            ~F.coalesce(F.map_contains_key(data_map, F.col("r.request_key")), F.lit(False))
-            | F.coalesce(F.is_variant_null(F.try_element_at(data_map, F.col("r.request_key"))), F.lit(False)),
+            ~F.coalesce(F.map_contains_key(data_map, request_key), F.lit(False))
+            | F.coalesce(F.is_variant_null(category), F.lit(False)),
         )
         .otherwise(data_empty)
     )
-    verdict = (
-        F.when(F.col("r.status").isNull(), F.lit("network"))
-        .when(F.col("r.status") != 200, F.lit("http"))
-        .when(~is_object_body(j, F.col("r.body")), F.lit("unparsable"))
+    return (
+        F.when(status.isNull(), F.lit("network"))
+        .when(status != 200, F.lit("http"))
+        .when(~is_object_body(j, body), F.lit("unparsable"))
         .when(empty, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
-    return per_seq.select(
-        "seq",
-        F.col("r.feed").alias("feed"),
-        F.col("r.request_key").alias("request_key"),
-        "copies",
-        verdict.alias("verdict"),
-    )
+
+
+def response_validation(responses: DataFrame) -> DataFrame:
+    """Classify every landed response (one row per ``seq``) as ok or bad with a reason.
+
+    Each landed row is classified where it is read; only (seq, verdict) and
+    the short key columns are shuffled to count the identical copies.
+    """
+    verdict = response_verdict(F.col("feed"), F.col("request_key"), F.col("status"), F.col("body"))
+    rows = responses.select("seq", "feed", "request_key", verdict.alias("verdict"))
+    return rows.groupBy("seq").agg(
+        F.any_value("feed").alias("feed"),
+        F.any_value("request_key").alias("request_key"),
+        F.count(F.lit(1)).alias("copies"),
+        F.any_value("verdict").alias("verdict"),
+    ).select("seq", "feed", "request_key", "copies", "verdict")
 
 
 def landing_lag(responses: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
@@ -400,8 +405,13 @@ def landing_lag(responses: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     maxima gives the carry-in from earlier buckets, and a window within each
     bucket gives the rest.
     """
-    rows = distinct_landings(responses.select("seq", "feed", "fetched_at")).withColumn(
-        "_bucket", F.floor(F.col("seq") / F.lit(bucket_size))
+    # Partitioning by bucket serves the de-duplication, the bucket maxima and
+    # the in-bucket window with a single exchange.
+    rows = (
+        responses.select("seq", "feed", "fetched_at")
+        .withColumn("_bucket", F.floor(F.col("seq") / F.lit(bucket_size)))
+        .repartition("_bucket")
+        .dropDuplicates(["_bucket", "seq"])
     )
     per_bucket = rows.groupBy("_bucket").agg(F.max("fetched_at").alias("_bmax"))
     carry = per_bucket.select(
