@@ -8,6 +8,8 @@ table with the conflict rules of that table.  Writing is left to the caller
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,7 +128,9 @@ def catalog_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def set_records(responses: DataFrame) -> DataFrame:
     """Cards of used set pages as graded records (feed, hit = position in page)."""
     pages = landing.set_pages(responses, as_text=False)
-    return pages.select("seq", F.lit("sets").alias("feed"), F.col("pos").alias("hit"), "fetched_at", "card", "run_id", "request_key")
+    return pages.select(
+        "seq", F.lit("sets").alias("feed"), F.col("pos").alias("hit"), "fetched_at", "card", "run_id", "request_key"
+    )
 
 
 def watch_records(responses: DataFrame, watch_cards: DataFrame) -> DataFrame:
@@ -177,13 +181,22 @@ def graded_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 GRADED_FEEDS = ("sets", "watch", "search", "movers")
 
 
+def _no_stage(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def graded_feed_rows(
-    responses: DataFrame, watch_cards: DataFrame | None, feeds: tuple[str, ...] = GRADED_FEEDS
+    responses: DataFrame,
+    watch_cards: DataFrame | None,
+    feeds: tuple[str, ...] = GRADED_FEEDS,
+    stage: Callable[[str, DataFrame], DataFrame] = _no_stage,
 ) -> tuple[DataFrame, DataFrame]:
     """(graded-card rows, grade rows) of the graded feeds, each row with its seq and hit.
 
     Set pages, first watch hits of active watched cards, every search hit and
-    enriched market movers, as the four graded ingest jobs read them.
+    enriched market movers, as the four graded ingest jobs read them.  Both
+    outputs derive from the same parsed records; ``stage`` (for example
+    ``Store.stage``) materialises them once so the bodies are parsed once.
     """
     parts = []
     if "sets" in feeds:
@@ -197,11 +210,11 @@ def graded_feed_rows(
         records = parts[0].select("seq", "feed", "hit", "fetched_at", "card")
         for p in parts[1:]:
             records = records.unionByName(p.select("seq", "feed", "hit", "fetched_at", "card"))
-        c, g = graded_rows(records)
+        c, g = graded_rows(stage("graded_records", records))
         cards.append(c.drop("feed"))
         grades.append(g)
     if "movers" in feeds:
-        c, g = mover_rows(mover_records(responses))
+        c, g = mover_rows(stage("enriched_movers", mover_records(responses)))
         cards.append(c)
         grades.append(g)
     card_rows, grade_rows = cards[0], grades[0]

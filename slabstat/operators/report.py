@@ -24,10 +24,17 @@ def _n(cond: Column) -> Column:
 
 
 def _bad_responses(responses: DataFrame, feed: str) -> DataFrame:
-    rows = landing.distinct_landings(landing.landed(responses, feed).select("seq", "run_id", "status", "body"))
-    j = landing.parse(F.col("body"), landing.LOOKUP_BODY)
-    bad = (F.coalesce(F.col("status"), F.lit(0)) != 200) | ~landing.is_object_body(j, F.col("body"))
-    return rows.groupBy("run_id").agg(_n(bad).alias("bad_responses"))
+    """Per run: distinct responses that failed or whose body is not a JSON object.
+
+    ``json_object_keys`` validates a body without building any value from it.
+    """
+    rows = landing.landed(responses, feed).select(
+        "seq",
+        "run_id",
+        ((F.coalesce(F.col("status"), F.lit(0)) != 200) | F.json_object_keys("body").isNull()).alias("_bad"),
+    )
+    per_seq = rows.groupBy("run_id", "seq").agg(F.max("_bad").alias("_bad"))
+    return per_seq.groupBy("run_id").agg(_n(F.col("_bad")).alias("bad_responses"))
 
 
 def _finish(feed: str, per_run: DataFrame, bad: DataFrame, failed_rule: Column | None = None) -> DataFrame:
@@ -71,8 +78,9 @@ def catalog_report(responses: DataFrame, watch_sets: DataFrame, pages: DataFrame
     return _finish("catalog", per_run, _bad_responses(responses, "catalog"), F.col("failed") == F.col("items"))
 
 
-def set_report(responses: DataFrame) -> DataFrame:
-    pages = as_variant(landing.set_pages(responses, as_text=False))
+def set_report(responses: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``records``: the used set-page cards when already at hand (run_id, request_key, card)."""
+    pages = as_variant(records if records is not None else landing.set_pages(responses, as_text=False))
     card = F.col("card")
     has_id = graded_id(card).isNotNull()
     per_run = pages.groupBy("run_id").agg(
@@ -84,11 +92,14 @@ def set_report(responses: DataFrame) -> DataFrame:
     return _finish("sets", per_run, _bad_responses(responses, "sets"))
 
 
-def watch_report(responses: DataFrame, watch_cards: DataFrame) -> DataFrame:
+def watch_report(responses: DataFrame, watch_cards: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``records``: first hits of the watched lookups when already at hand."""
     keys = watch_lookup_keys(watch_cards).select(F.col("lookup_key").alias("request_key")).distinct()
     wanted = landing.landed(responses, "watch").join(keys, "request_key", "left_semi")
     requested = wanted.select("run_id", "request_key").distinct()
-    hits = landing.lookup_results(wanted, feeds=("watch",), first_only=True, as_text=False)
+    if records is None:
+        records = landing.lookup_results(wanted, feeds=("watch",), first_only=True, as_text=False)
+    hits = as_variant(records)
     hits = hits.select("run_id", "request_key", graded_id(F.col("card")).isNotNull().alias("_id"), _has_grades(F.col("card")).alias("_g"))
     per_key = hits.groupBy("run_id", "request_key").agg(F.bool_or("_id").alias("_hit"), F.bool_or(F.col("_id") & F.col("_g")).alias("_graded"))
     per_run = (
@@ -104,8 +115,9 @@ def watch_report(responses: DataFrame, watch_cards: DataFrame) -> DataFrame:
     return _finish("watch", per_run, _bad_responses(wanted, "watch"))
 
 
-def search_report(responses: DataFrame) -> DataFrame:
-    hits = landing.lookup_results(responses, feeds=("search",), as_text=False)
+def search_report(responses: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``records``: every search hit when already at hand."""
+    hits = as_variant(records if records is not None else landing.lookup_results(responses, feeds=("search",), as_text=False))
     card = F.col("card")
     has_id = graded_id(card).isNotNull()
     per_run = hits.groupBy("run_id").agg(
@@ -136,7 +148,8 @@ def mover_report(responses: DataFrame, enriched: DataFrame) -> DataFrame:
 def _series_returned(responses: DataFrame) -> DataFrame:
     """Per interest response and requested term: whether a series came back (empty counts)."""
     rows = landing.distinct_landings(landing.landed(responses, "interest").select("seq", "run_id", "request_key", "status", "body"))
-    j = landing.parse(F.col("body"), landing.INTEREST_BODY)
+    rows = rows.withColumn("_j", landing.parse(F.col("body"), landing.INTEREST_BODY))
+    j = F.col("_j")
     terms = F.split(F.col("request_key"), ",")
     per_term = rows.select(
         "seq", "run_id", F.size(terms).alias("_k"), F.explode(terms).alias("term"),

@@ -79,8 +79,8 @@ def upsert_variant_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_grade_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    _, rows = ing.graded_rows(graded_records(t.responses))
     store = Store.for_run(spark, "grades")
+    _, rows = ing.graded_rows(graded_records(t.responses))
     return merge_snapshots(store, "grade_snapshots", t.grade_snapshots, rows, ing.upsert_grade_snapshots)
 
 
@@ -118,32 +118,37 @@ def ingest_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _graded_ingest(spark: SparkSession, t: Tables, name: str, records: DataFrame, report: DataFrame) -> DataFrame:
+def _graded_ingest(
+    spark: SparkSession, t: Tables, name: str, records: DataFrame, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stage the feed's records once, merge cards and grades, and report from the staged records."""
     store = Store.for_run(spark, name)
     staged = store.stage("records", records)
     cards, grades = ing.graded_rows(staged)
     merge_dimension(store, "graded_cards", t.graded_cards, cards, ing.upsert_graded_cards)
     out = merge_snapshots(store, "grade_snapshots", t.grade_snapshots, grades, ing.upsert_grade_snapshots)
-    store.write_report(report)
+    store.write_report(report(staged))
     return out
 
 
 def ingest_set_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     records = ing.set_records(t.responses)
-    return _graded_ingest(spark, t, "set-crawl", records, rep.set_report(t.responses))
+    return _graded_ingest(spark, t, "set-crawl", records, lambda staged: rep.set_report(t.responses, staged))
 
 
 def ingest_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     records = ing.watch_records(t.responses, t.watch_cards)
-    return _graded_ingest(spark, t, "watchlist", records, rep.watch_report(t.responses, t.watch_cards))
+    return _graded_ingest(
+        spark, t, "watchlist", records, lambda staged: rep.watch_report(t.responses, t.watch_cards, staged)
+    )
 
 
 def ingest_dashboard_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     records = ing.search_records(t.responses)
-    return _graded_ingest(spark, t, "searches", records, rep.search_report(t.responses))
+    return _graded_ingest(spark, t, "searches", records, lambda staged: rep.search_report(t.responses, staged))
 
 
 def ingest_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +211,7 @@ def ingest_graded_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four graded ingests applied to all responses at once: highest seq wins per key."""
     t = Tables(spark, data_dir)
     store = Store.for_run(spark, "graded-feeds")
-    cards, grades = ing.graded_feed_rows(t.responses, t.watch_cards)
+    cards, grades = ing.graded_feed_rows(t.responses, t.watch_cards, stage=store.stage)
     merge_dimension(store, "graded_cards", t.graded_cards, cards, ing.upsert_graded_cards)
     return merge_snapshots(store, "grade_snapshots", t.grade_snapshots, grades, ing.upsert_grade_snapshots)
 
@@ -214,8 +219,8 @@ def ingest_graded_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: the graded dimension rebuilt from the whole landing history in seq order."""
     t = Tables(spark, data_dir)
-    cards, _ = ing.graded_feed_rows(t.responses, t.watch_cards)
     store = Store.for_run(spark, "rebuild")
+    cards, _ = ing.graded_feed_rows(t.responses, t.watch_cards, stage=store.stage)
     return store.write_dimension("graded_cards", ing.rebuild_graded_cards(cards))
 
 

@@ -139,12 +139,9 @@ def paged_cards(
         .repartition("run_id", "request_key")
     )
     pages = latest_by(src, ["run_id", "request_key", "page"])
-    if as_text:
-        j = parse(F.col("body"), PAGE_TEXT_BODY)
-        elements = text_elements(j["data"])
-    else:
-        j = parse(F.col("body"), PAGE_BODY)
-        elements = j["data"]
+    pages = pages.withColumn("_j", parse(F.col("body"), PAGE_TEXT_BODY if as_text else PAGE_BODY))
+    j = F.col("_j")
+    elements = text_elements(j["data"]) if as_text else j["data"]
     pages = pages.select(
         "run_id", "request_key", "page", "seq", "fetched_at", "status",
         elements.alias("_elements"), j["totalCount"].alias("_total"),
@@ -207,8 +204,9 @@ def lookup_results(
         .filter(F.col("status") == 200)
         .select("seq", "feed", "run_id", "request_key", "fetched_at", "body")
     )
+    src = src.withColumn("_j", parse(F.col("body"), LOOKUP_TEXT_BODY if as_text else LOOKUP_BODY))
+    j = F.col("_j")
     if as_text:
-        j = parse(F.col("body"), LOOKUP_TEXT_BODY)
         data = F.ltrim(j["data"])
         elements = (
             F.when(data.startswith("["), F.from_json(j["data"], "array<string>"))
@@ -216,7 +214,6 @@ def lookup_results(
         )
         is_object = _is_object_text
     else:
-        j = parse(F.col("body"), LOOKUP_BODY)
         elements = _lookup_elements_variant(j["data"])
         is_object = _is_object_variant
     out = (
@@ -242,8 +239,8 @@ def mover_lists(responses: DataFrame, categories: Sequence[str] = tuple(MOVER_CA
         .filter(F.col("status") == 200)
         .select("run_id", "request_key", "seq", "body"),
         ["run_id", "request_key"],
-    )
-    j = parse(F.col("body"), MOVERS_BODY)
+    ).withColumn("_j", parse(F.col("body"), MOVERS_BODY))
+    j = F.col("_j")
     lists = F.try_variant_get(
         F.try_element_at(F.try_variant_get(j["data"], "$", "map<string,variant>"), F.col("request_key")),
         "$",
@@ -333,7 +330,8 @@ def interest_long(responses: DataFrame) -> DataFrame:
 def fx_rates(responses: DataFrame, default_mxn: float = 18.5, default_jpy: float = 150.0) -> DataFrame:
     """USD to MXN and JPY from the highest-seq exchange-rate response; always one row."""
     latest = landed(responses, "fx").agg(F.max_by(F.struct("status", "body"), F.col("seq")).alias("r"))
-    j = parse(F.col("r.body"), FX_BODY)
+    latest = latest.withColumn("_j", parse(F.col("r.body"), FX_BODY))
+    j = F.col("_j")
     usable = (F.col("r.status") == 200) & is_object_body(j, F.col("r.body"))
 
     def rate(code: str, default: float) -> Column:
@@ -349,9 +347,12 @@ def fx_rates(responses: DataFrame, default_mxn: float = 18.5, default_jpy: float
 # ---------------------------------------------------------------------------
 
 
-def response_verdict(feed: Column, request_key: Column, status: Column, body: Column) -> Column:
-    """Why a landed response is unusable ('network', 'http', 'unparsable', 'empty'), or 'ok'."""
-    j = parse(body, CHECK_BODY)
+def response_verdict(feed: Column, request_key: Column, status: Column, body: Column, j: Column) -> Column:
+    """Why a landed response is unusable ('network', 'http', 'unparsable', 'empty'), or 'ok'.
+
+    ``j`` is ``body`` parsed with ``CHECK_BODY``, computed in an earlier
+    projection so that the conditional branches below do not parse again.
+    """
     data = j["data"]
     data_map = F.try_variant_get(data, "$", "map<string,variant>")
     data_arr = F.try_variant_get(data, "$", "array<variant>")
@@ -386,8 +387,9 @@ def response_validation(responses: DataFrame) -> DataFrame:
     Each landed row is classified where it is read; only (seq, verdict) and
     the short key columns are shuffled to count the identical copies.
     """
-    verdict = response_verdict(F.col("feed"), F.col("request_key"), F.col("status"), F.col("body"))
-    rows = responses.select("seq", "feed", "request_key", verdict.alias("verdict"))
+    parsed = responses.select("seq", "feed", "request_key", "status", "body", parse(F.col("body"), CHECK_BODY).alias("_j"))
+    verdict = response_verdict(F.col("feed"), F.col("request_key"), F.col("status"), F.col("body"), F.col("_j"))
+    rows = parsed.select("seq", "feed", "request_key", verdict.alias("verdict"))
     return rows.groupBy("seq").agg(
         F.any_value("feed").alias("feed"),
         F.any_value("request_key").alias("request_key"),

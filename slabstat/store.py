@@ -103,9 +103,19 @@ class Store:
             return None
         return self.spark.read.parquet(self.path(table))
 
+    @staticmethod
+    def _by_date(df: DataFrame) -> DataFrame:
+        """Group rows by capture date before a date-partitioned write.
+
+        The rebalance hint lets adaptive execution split a large date (a full
+        crawl day) over several tasks and merge small ones, so each date lands
+        in few, evenly sized files.
+        """
+        return df.hint("rebalance", SNAPSHOT_PARTITION)
+
     def seed_snapshots(self, table: str, df: DataFrame) -> DataFrame:
         """First load of a snapshot table, partitioned by capture date."""
-        df.write.mode("errorifexists").partitionBy(SNAPSHOT_PARTITION).parquet(self.path(table))
+        self._by_date(df).write.mode("errorifexists").partitionBy(SNAPSHOT_PARTITION).parquet(self.path(table))
         return self.spark.read.parquet(self.path(table))
 
     def rewrite_dates(self, table: str, rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -114,7 +124,8 @@ class Store:
         rows.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.parquet(staging)
         (
-            staged.write.mode("overwrite")
+            self._by_date(staged)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SNAPSHOT_PARTITION)
             .parquet(self.path(table))

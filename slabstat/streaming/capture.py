@@ -123,7 +123,7 @@ class CaptureStream:
 
     def _fold_graded(self, batch: DataFrame) -> None:
         feeds = tuple(f for f in GRADED_FEEDS if f in self.feeds)
-        cards, grades = ing.graded_feed_rows(batch, self.watch_cards, feeds)
+        cards, grades = ing.graded_feed_rows(batch, self.watch_cards, feeds, stage=self.store.stage)
         card_batch = ing.reduce_batch_keep_seq(cards, KEYS["graded_cards"], ["seq", "hit"])
         grade_batch = ing.reduce_batch_keep_seq(
             grades.select("seq", "hit", "raw_grade", *_columns("grade_snapshots")),
