@@ -167,3 +167,19 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> None:
+    """Expose stored tables as temporary views named like the tables."""
+    for name in names or list(SCHEMAS):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def query_tables(spark: SparkSession, data_dir: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Run parameterised SQL (``:name`` markers) over the stored tables.
+
+    Parameters are bound by Spark, never pasted into the text, and the plan is
+    optimised like any DataFrame plan (pushdown, pruning, adaptive joins).
+    """
+    register_views(spark, data_dir)
+    return spark.sql(sql, args=params or {})
