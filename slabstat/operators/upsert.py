@@ -51,9 +51,21 @@ def merge(
     return joined.select(*keys, *out).select(*columns)
 
 
-def touched(batch: DataFrame, partition_col: str) -> DataFrame:
-    """Distinct partition values (capture dates) a batch writes to: a small table."""
-    return batch.select(partition_col).distinct()
+# A batch writes to at most this many capture dates (one per day of history).
+MAX_TOUCHED_DATES = 100_000
+
+
+def touched_dates(batch: DataFrame, partition_col: str = "captured_on") -> list:
+    """Distinct capture dates a batch writes to.
+
+    The list is bounded by the number of calendar days in the batch, so it is
+    collected and used as a static partition filter: the scan of the stored
+    table then reads only those dates, whatever the optimizer's estimates.
+    """
+    dates = [r[0] for r in batch.select(partition_col).distinct().limit(MAX_TOUCHED_DATES + 1).collect()]
+    if len(dates) > MAX_TOUCHED_DATES:
+        raise ValueError(f"a batch may touch at most {MAX_TOUCHED_DATES} capture dates")
+    return dates
 
 
 def merge_partitions(
@@ -66,10 +78,9 @@ def merge_partitions(
     """Merge a batch into a date-partitioned table, touching only its dates.
 
     Returns ``(rewritten, untouched)``: the merged rows of the dates the batch
-    writes to, and the stored rows of every other date.  The date list is a
-    broadcast semi-join, so partition pruning applies to a partitioned scan.
+    writes to, and the stored rows of every other date.
     """
-    dates = F.broadcast(touched(batch, partition_col))
-    in_scope = current.join(dates, partition_col, "left_semi")
-    untouched = current.join(dates, partition_col, "left_anti")
-    return merge(in_scope, batch, keys, update_cols), untouched
+    dates = touched_dates(batch, partition_col)
+    in_scope = current.filter(F.col(partition_col).isin(dates))
+    untouched = current.filter(~F.col(partition_col).isin(dates))
+    return merge(in_scope, batch.filter(F.col(partition_col).isNotNull()), keys, update_cols), untouched

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstat.operators import ingest as ing
-from slabstat.operators.upsert import touched
+from slabstat.operators.upsert import touched_dates
 from slabstat.sources import landing
 from slabstat.sources.tables import KEYS, RESPONSES, SCHEMAS
 from slabstat.store import Store
@@ -101,8 +101,7 @@ class CaptureStream:
 
     def _merge_snapshots(self, table: str, rows: DataFrame, update_cols: Sequence[str]) -> None:
         current = self.store.read_snapshots(table).select(*_columns(table), ORDER)
-        dates = F.broadcast(touched(rows, "captured_on"))
-        in_scope = current.join(dates, "captured_on", "left_semi")
+        in_scope = current.filter(F.col("captured_on").isin(touched_dates(rows)))
         merged = guarded_merge(in_scope, rows, KEYS[table], update_cols)
         self.store.rewrite_dates(table, merged, _columns(table) + [ORDER])
 
