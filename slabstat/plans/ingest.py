@@ -36,12 +36,12 @@ def merge_dimension(store: Store, table: str, seed: DataFrame, rows: DataFrame,
     return store.write_dimension(table, upsert(current, rows).select(*_columns(table)))
 
 
-def merge_snapshots(store: Store, table: str, seed: DataFrame, rows: DataFrame, upsert: Callable) -> DataFrame:
-    current = store.read_snapshots(table)
-    if current is None:
-        current = store.seed_snapshots(table, seed)
-    rewritten, _ = upsert(current.select(*_columns(table)), rows)
-    return store.rewrite_dates(table, rewritten.select(*_columns(table)), _columns(table))
+def merge_snapshots(store: Store, table: str, base: DataFrame, rows: DataFrame, upsert: Callable) -> DataFrame:
+    """Merge rows into a snapshot table whose untouched dates stay in ``base``."""
+    base = base.select(*_columns(table))
+    current = store.read_snapshots(table, base)
+    rewritten, _ = upsert(current, rows)
+    return store.rewrite_dates(table, rewritten.select(*_columns(table)), base)
 
 
 # ---------------------------------------------------------------------------

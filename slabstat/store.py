@@ -8,6 +8,8 @@ checkpoint directory.
   ``card_interest``) are partitioned by ``captured_on``; an update rewrites
   only the dates it touches (dynamic partition overwrite), after staging the
   merged rows so that the files being replaced are never the ones being read.
+  The store holds only rewritten dates; the rest are read from the base table
+  the store was started from, so no history is ever copied.
 
 The root folder comes from ``spark.checkpoint.dir``.  Only a local session
 without that setting gets a fresh temporary folder.
@@ -19,6 +21,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT_PARTITION = "captured_on"
 
@@ -98,10 +101,33 @@ class Store:
 
     # -- daily snapshots --------------------------------------------------
 
-    def read_snapshots(self, table: str) -> DataFrame | None:
-        if not self.exists(table):
-            return None
-        return self.spark.read.parquet(self.path(table))
+    def written_dates(self, table: str) -> list[str]:
+        """Capture dates this store has (re)written for ``table`` (one folder per date)."""
+        p = self._Path(self.path(table))
+        if not self._fs.exists(p):
+            return []
+        prefix = f"{SNAPSHOT_PARTITION}="
+        return sorted(
+            st.getPath().getName()[len(prefix):]
+            for st in self._fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        )
+
+    def read_snapshots(self, table: str, base: DataFrame | None = None) -> DataFrame | None:
+        """A snapshot table: ``base`` rows of dates not rewritten here, plus the rewritten dates.
+
+        The stored history is never copied: only the dates a merge touched
+        live in the store, and they replace the same dates of ``base``.
+        """
+        written = self.written_dates(table)
+        if not written:
+            return base
+        stored = self.spark.read.parquet(self.path(table))
+        if base is None:
+            return stored
+        days = [F.lit(d).cast("date") for d in written]
+        kept = base.filter(~F.col(SNAPSHOT_PARTITION).isin(*days))
+        return kept.unionByName(stored.select(*base.columns))
 
     @staticmethod
     def _by_date(df: DataFrame) -> DataFrame:
@@ -113,12 +139,7 @@ class Store:
         """
         return df.hint("rebalance", SNAPSHOT_PARTITION)
 
-    def seed_snapshots(self, table: str, df: DataFrame) -> DataFrame:
-        """First load of a snapshot table, partitioned by capture date."""
-        self._by_date(df).write.mode("errorifexists").partitionBy(SNAPSHOT_PARTITION).parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table))
-
-    def rewrite_dates(self, table: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    def rewrite_dates(self, table: str, rows: DataFrame, base: DataFrame | None = None) -> DataFrame:
         """Replace the capture dates present in ``rows`` and return the whole table."""
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(staging)
@@ -130,4 +151,4 @@ class Store:
             .partitionBy(SNAPSHOT_PARTITION)
             .parquet(self.path(table))
         )
-        return self.spark.read.parquet(self.path(table)).select(*columns)
+        return self.read_snapshots(table, base)

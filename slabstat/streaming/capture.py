@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slabstat.operators import ingest as ing
 from slabstat.operators.upsert import touched_dates
@@ -85,12 +86,15 @@ class CaptureStream:
         self.watch_sets = watch_sets
         self.watch_cards = watch_cards
         self.feeds = tuple(feeds)
+        self.bases = {}
         for table, df in seeds.items():
+            unversioned = df.select(*_columns(table), F.lit(None).cast("bigint").alias(ORDER))
             if table in ("graded_cards", "catalog_cards"):
                 if store.read_dimension(table) is None:
-                    store.write_dimension(table, df.select(*_columns(table), F.lit(None).cast("bigint").alias(ORDER)))
-            elif store.read_snapshots(table) is None:
-                store.seed_snapshots(table, df.select(*_columns(table), F.lit(None).cast("bigint").alias(ORDER)))
+                    store.write_dimension(table, unversioned)
+            else:
+                # Snapshot history stays where it is; the store only holds rewritten dates.
+                self.bases[table] = unversioned
 
     # -- table merges -----------------------------------------------------
 
@@ -100,10 +104,14 @@ class CaptureStream:
         self.store.write_dimension(table, merged)
 
     def _merge_snapshots(self, table: str, rows: DataFrame, update_cols: Sequence[str]) -> None:
-        current = self.store.read_snapshots(table).select(*_columns(table), ORDER)
+        base = self.bases.get(table)
+        if base is None:
+            schema = T.StructType([*SCHEMAS[table].fields, T.StructField(ORDER, T.LongType())])
+            base = self.bases[table] = self.spark.createDataFrame([], schema)
+        current = self.store.read_snapshots(table, base).select(*_columns(table), ORDER)
         in_scope = current.filter(F.col("captured_on").isin(touched_dates(rows)))
         merged = guarded_merge(in_scope, rows, KEYS[table], update_cols)
-        self.store.rewrite_dates(table, merged, _columns(table) + [ORDER])
+        self.store.rewrite_dates(table, merged.select(*_columns(table), ORDER), base)
 
     # -- per micro-batch --------------------------------------------------
 
@@ -167,4 +175,4 @@ class CaptureStream:
     def table(self, name: str) -> DataFrame:
         if name in ("graded_cards", "catalog_cards"):
             return self.store.read_dimension(name).select(*_columns(name))
-        return self.store.read_snapshots(name).select(*_columns(name))
+        return self.store.read_snapshots(name, self.bases.get(name)).select(*_columns(name))
