@@ -40,6 +40,8 @@ def merge_snapshots(store: Store, table: str, base: DataFrame, rows: DataFrame,
     """Merge rows into a snapshot table whose untouched dates stay in ``base``."""
     base = base.select(*_columns(table))
     current = store.read_snapshots(table, base)
+    # Staged once: both the touched-date list and the merge read the batch.
+    rows = store.stage(f"{table}-batch", rows)
     rewritten, _ = upsert(current, rows)
     return store.rewrite_dates(table, rewritten.select(*_columns(table)), base)
 

@@ -109,6 +109,7 @@ class CaptureStream:
             schema = T.StructType([*SCHEMAS[table].fields, T.StructField(ORDER, T.LongType())])
             base = self.bases[table] = self.spark.createDataFrame([], schema)
         current = self.store.read_snapshots(table, base).select(*_columns(table), ORDER)
+        rows = self.store.stage(f"{table}-batch", rows)
         in_scope = current.filter(F.col("captured_on").isin(touched_dates(rows)))
         merged = guarded_merge(in_scope, rows, KEYS[table], update_cols)
         self.store.rewrite_dates(table, merged.select(*_columns(table), ORDER), base)
