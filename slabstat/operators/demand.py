@@ -88,13 +88,10 @@ def mean_interest(interest: DataFrame) -> DataFrame:
     """
     latest = latest_capture(interest)
     means = latest.groupBy("search_term").agg(F.avg("interest_mx").alias("mean_interest"))
-    rows = latest.select("search_term", "trend_date", "card_name").join(means, "search_term")
-    per_name = Window.partitionBy("card_name").orderBy(F.col("trend_date").desc(), F.col("search_term").asc())
-    return (
-        rows.withColumn("_n", F.row_number().over(per_name))
-        .filter(F.col("_n") == 1)
-        .select("card_name", "search_term", "mean_interest")
-    )
+    # Newest date first, then smallest term: the minimum of (-day number, term).
+    newest_first = F.struct((-F.unix_date("trend_date")).alias("d"), F.col("search_term").alias("t"))
+    per_name = latest.groupBy("card_name").agg(F.min_by("search_term", newest_first).alias("search_term"))
+    return per_name.join(means, "search_term").select("card_name", "search_term", "mean_interest")
 
 
 def demand_ranking(means: DataFrame, sales: DataFrame) -> DataFrame:

@@ -30,18 +30,21 @@ def most_captured_card(snapshots: DataFrame) -> DataFrame:
 def history_coverage(snapshots: DataFrame) -> DataFrame:
     """Per card: priced days, grades, default chart grades, and whether a chart is possible.
 
-    Rows are partitioned by card once; per-grade and per-day aggregates then
-    reuse that partitioning, so only one shuffle happens.
+    Everything is built from aggregates combined before their shuffle (first
+    and last date per card and grade, distinct days per card), so a card with
+    a long history never sends its raw rows to one task.
     """
     priced = snapshots.filter(F.col("median_usd").isNotNull()).select("tcgplayer_id", "grade", "captured_on")
-    priced = priced.repartition("tcgplayer_id")
     per_grade = priced.groupBy("tcgplayer_id", "grade").agg(
         F.min("captured_on").alias("_first"), F.max("captured_on").alias("_last")
     )
     per_card = per_grade.groupBy("tcgplayer_id").agg(
         F.array_sort(F.collect_list(F.struct("grade", "_first", "_last"))).alias("_g")
     )
-    days = priced.groupBy("tcgplayer_id").agg(F.count_distinct("captured_on").alias("days"))
+    days = (
+        priced.select("tcgplayer_id", "captured_on").distinct()
+        .groupBy("tcgplayer_id").agg(F.count(F.lit(1)).alias("days"))
+    )
     grades = F.transform("_g", lambda x: x["grade"])
     wanted = F.array(*[F.lit(g) for g in DEFAULT_CHART_GRADES])
     present = F.filter(wanted, lambda g: F.array_contains(grades, g))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabstat.functions.money import MONEY, pct_change
@@ -21,9 +21,11 @@ CARD_DETAILS = ["name", "set_name", "number", "rarity", "image_small"]
 def best_variant(variants: DataFrame, cards: DataFrame) -> DataFrame:
     """Each card's most valuable variant on the latest capture, with catalog details."""
     priced = latest_capture(variants).filter(F.col("market_usd").isNotNull())
-    # A card has a few variants, so this per-card top-1 stays small.
-    per_card = Window.partitionBy("card_id").orderBy(F.col("market_usd").desc(), F.col("variant").asc())
-    best = priced.withColumn("_n", F.row_number().over(per_card)).filter(F.col("_n") == 1)
+    # Highest price first, then smallest variant name: the minimum of (-price, variant).
+    order = F.struct((-F.col("market_usd")).alias("p"), F.col("variant").alias("v"))
+    best = priced.groupBy("card_id").agg(F.min_by(F.struct("variant", "market_usd"), order).alias("_b")).select(
+        "card_id", "_b.*"
+    )
     return best.join(cards.select("card_id", *CARD_DETAILS), "card_id", "inner").select(
         "card_id", "variant", "market_usd", *CARD_DETAILS
     )

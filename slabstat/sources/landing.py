@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabstat.functions.money import number_from_variant
+from slabstat.functions.money import number_from_text, number_from_variant
 
 CORRUPT = "_corrupt"
 JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
@@ -27,6 +27,7 @@ JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
 # Body schemas.  ``_corrupt`` is filled when the body is not a JSON object.
 PAGE_BODY = f"data array<variant>, totalCount variant, {CORRUPT} string"
 PAGE_TEXT_BODY = f"data string, totalCount variant, {CORRUPT} string"
+PAGE_FLAGS_BODY = "data string, totalCount string"
 LOOKUP_BODY = f"data variant, {CORRUPT} string"
 LOOKUP_TEXT_BODY = f"data string, {CORRUPT} string"
 MOVERS_BODY = f"data variant, {CORRUPT} string"
@@ -96,9 +97,11 @@ def _walk(pages: DataFrame) -> DataFrame:
     """Apply the stop rules of a paged fetch within each run and request key.
 
     ``pages`` has one row per (run_id, request_key, page) and the flags ``_ok``
-    (usable page) and ``_last`` (the fetch ends after this page).  Pages are
-    walked from 1 upward; the walk ends before a missing page number or an
-    unusable page, and after a last page.  Returns the used pages.
+    (usable page) and ``_last`` (the fetch ends after this page); it carries
+    no bodies, so even a run and set holding a large share of all pages stays
+    a small group.  Pages are walked from 1 upward; the walk ends before a
+    missing page number or an unusable page, and after a last page.  Returns
+    the used pages with their other columns (such as ``seq``).
     """
     per_set = ["run_id", "request_key"]
     ordered = Window.partitionBy(*per_set).orderBy("page")
@@ -130,31 +133,39 @@ def paged_cards(
     (a missing total counts as 0); set pages end after the first page holding
     fewer than ``page_size`` cards.  Columns: run_id, request_key, page, pos,
     seq, fetched_at, card (VARIANT, or JSON text when ``as_text``).
+
+    The walk runs on per-page flags (a few small columns per page), so a run
+    and set holding a large share of all pages is still a small group; the
+    used (page, seq) keys then select the bodies to explode.
     """
+    keys = ["run_id", "request_key", "page"]
     src = (
         landed(responses, feed)
         .filter(F.col("page") >= 1)
         .select("run_id", "request_key", "page", "seq", "status", "fetched_at", "body")
-        # One exchange serves both the per-page reduction and the walk.
-        .repartition("run_id", "request_key")
-    )
-    pages = latest_by(src, ["run_id", "request_key", "page"])
-    pages = pages.withColumn("_j", parse(F.col("body"), PAGE_TEXT_BODY if as_text else PAGE_BODY))
-    j = F.col("_j")
-    elements = text_elements(j["data"]) if as_text else j["data"]
-    pages = pages.select(
-        "run_id", "request_key", "page", "seq", "fetched_at", "status",
-        elements.alias("_elements"), j["totalCount"].alias("_total"),
     )
-    ok = (F.col("status") == 200) & (F.coalesce(F.size("_elements"), F.lit(0)) > 0)
+    # Flags per landed page, computed where the rows are read; only these small
+    # columns are shuffled to pick the latest response per page and to walk.
+    light = parse(F.col("body"), PAGE_FLAGS_BODY)
+    n = F.json_array_length(light["data"])
+    ok = (F.col("status") == 200) & (F.coalesce(n, F.lit(0)) > 0)
     if stop_on_short_page:
-        last = F.size("_elements") < page_size
+        last = n < page_size
     else:
-        last = F.col("page") * page_size >= F.coalesce(number_from_variant(F.col("_total")), F.lit(0.0))
-    used = _walk(pages.withColumn("_ok", F.coalesce(ok, F.lit(False))).withColumn("_last", F.coalesce(last, F.lit(False))))
-    return used.select(
-        "run_id", "request_key", "page", F.posexplode("_elements").alias("pos", "card"), "seq", "fetched_at"
-    ).select("run_id", "request_key", "page", "pos", "seq", "fetched_at", "card")
+        last = F.col("page") * page_size >= F.coalesce(number_from_text(light["totalCount"]), F.lit(0.0))
+    flags = latest_by(
+        src.select(*keys, "seq", F.coalesce(ok, F.lit(False)).alias("_ok"), F.coalesce(last, F.lit(False)).alias("_last")),
+        keys,
+    )
+    used = _walk(flags)
+    # Bodies of used pages only, one copy each: the single shuffle of bodies.
+    bodies = src.join(used, [*keys, "seq"], "left_semi").dropDuplicates([*keys, "seq"])
+    j = parse(F.col("body"), PAGE_TEXT_BODY if as_text else PAGE_BODY)
+    bodies = bodies.withColumn("_j", j)
+    elements = text_elements(F.col("_j")["data"]) if as_text else F.col("_j")["data"]
+    return bodies.select(*keys, F.posexplode(elements).alias("pos", "card"), "seq", "fetched_at").select(
+        "run_id", "request_key", "page", "pos", "seq", "fetched_at", "card"
+    )
 
 
 def catalog_pages(responses: DataFrame, page_size: int = CATALOG_PAGE_SIZE, as_text: bool = True) -> DataFrame:
