@@ -137,18 +137,20 @@ def watch_records(responses: DataFrame, watch_cards: DataFrame) -> DataFrame:
     """First hits of lookups for active watched cards."""
     keys = watch_lookup_keys(watch_cards).select(F.col("lookup_key").alias("request_key")).distinct()
     wanted = landing.landed(responses, "watch").join(keys, "request_key", "left_semi")
-    return landing.lookup_results(wanted, feeds=("watch",), first_only=True, as_text=False)
+    return landing.lookup_results(wanted, feeds=("watch",), first_only=True, as_text=False, distinct=False)
 
 
 def search_records(responses: DataFrame) -> DataFrame:
-    """Every hit of landed dashboard searches."""
-    return landing.lookup_results(responses, feeds=("search",), as_text=False)
+    """Every hit of landed dashboard searches (landed copies kept; later steps reduce by key)."""
+    return landing.lookup_results(responses, feeds=("search",), as_text=False, distinct=False)
 
 
 def mover_records(responses: DataFrame) -> DataFrame:
     """Unique movers of each run joined to their first detail hit."""
     movers = unique_movers(landing.mover_lists(responses))
-    details = landing.lookup_results(responses, feeds=("mover_detail",), first_only=True, as_text=False)
+    details = landing.lookup_results(
+        responses, feeds=("mover_detail",), first_only=True, as_text=False, distinct=False
+    )
     return mover_enrichment(movers, details.select("seq", "run_id", "request_key", "fetched_at", "card"))
 
 

@@ -118,6 +118,8 @@ def watch_report(responses: DataFrame, watch_cards: DataFrame, records: DataFram
 def search_report(responses: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """``records``: every search hit when already at hand."""
     hits = as_variant(records if records is not None else landing.lookup_results(responses, feeds=("search",), as_text=False))
+    # Records may hold landed copies: count each (seq, hit) once.
+    hits = hits.dropDuplicates(["seq", "hit"])
     card = F.col("card")
     has_id = graded_id(card).isNotNull()
     per_run = hits.groupBy("run_id").agg(

@@ -202,6 +202,7 @@ def lookup_results(
     feeds: Sequence[str] = ("watch", "search", "mover_detail"),
     first_only: bool = False,
     as_text: bool = True,
+    distinct: bool = True,
 ) -> DataFrame:
     """Card records of lookup responses whose ``data`` is a list, one object or null.
 
@@ -209,12 +210,18 @@ def lookup_results(
     row per object element (``hit`` is its list position), a lone non-empty
     object gives ``hit`` 0.  Columns: seq, feed, run_id, request_key,
     fetched_at, hit, card (JSON text, or VARIANT when ``as_text`` is false).
+
+    With ``distinct`` false, landed copies are not removed: bodies are then
+    parsed where they are read and never shuffled, which suits callers whose
+    next step is a keyed reduction that identical copies cannot change.
     """
-    src = distinct_landings(
+    src = (
         landed(responses, *feeds)
         .filter(F.col("status") == 200)
         .select("seq", "feed", "run_id", "request_key", "fetched_at", "body")
     )
+    if distinct:
+        src = distinct_landings(src)
     src = src.withColumn("_j", parse(F.col("body"), LOOKUP_TEXT_BODY if as_text else LOOKUP_BODY))
     j = F.col("_j")
     if as_text:
