@@ -33,10 +33,20 @@ def first_nonempty(*values: Column) -> Column:
     return F.coalesce(*[F.nullif(v, F.lit("")) for v in values])
 
 
-def _object_entries(v: Column, path: str) -> Column:
-    """Entries of a JSON object at ``path`` whose value is itself an object."""
+GRADE_ENTRY = "struct<medianPrice: variant, averagePrice: variant, count: variant>"
+PRICE_ENTRY = "struct<market: variant, low: variant, mid: variant, high: variant>"
+
+
+def _object_entries(v: Column, path: str, entry: str) -> Column:
+    """Entries of the JSON object at ``path`` whose value is an object, as ``entry`` structs.
+
+    Casting an entry to a struct both tests that it is an object (scalars and
+    lists give null) and extracts its fields in one step; ``{}`` gives a
+    struct of nulls.
+    """
     entries = F.try_variant_get(v, path, "map<string,variant>")
-    return F.map_filter(entries, lambda k, x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull())
+    as_structs = F.transform_values(entries, lambda k, x: F.try_variant_get(x, "$", entry))
+    return F.map_filter(as_structs, lambda k, x: x.isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -78,7 +88,7 @@ def _variant_entries(pages: DataFrame) -> DataFrame:
             "seq",
             "card_id",
             utc_date(F.col("fetched_at")).alias("captured_on"),
-            F.explode(_object_entries(c, "$.tcgplayer.prices")).alias("variant", "_p"),
+            F.explode(_object_entries(c, "$.tcgplayer.prices", PRICE_ENTRY)).alias("variant", "_p"),
         )
     )
 
@@ -91,19 +101,16 @@ def variant_prices(pages: DataFrame) -> DataFrame:
         "card_id",
         "variant",
         "captured_on",
-        *[
-            price_from_variant(F.try_variant_get(p, f"$.{f}", "variant")).alias(f"{f}_usd")
-            for f in PRICE_FIELDS
-        ],
+        *[price_from_variant(p[f]).alias(f"{f}_usd") for f in PRICE_FIELDS],
     )
 
 
 def clean_prices(pages: DataFrame) -> DataFrame:
     """Every raw catalog price value (entry x field) with its two-decimal amount."""
-    fields = F.array(*[F.lit(f) for f in PRICE_FIELDS])
-    rows = _variant_entries(pages).select("seq", "card_id", "variant", "_p", F.explode(fields).alias("field"))
-    value = F.try_variant_get(F.col("_p"), "$", "map<string,variant>")
-    raw = F.try_element_at(value, F.col("field"))
+    p = F.col("_p")
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), p[f].alias("value")) for f in PRICE_FIELDS])
+    rows = _variant_entries(pages).select("seq", "card_id", "variant", F.inline(fields))
+    raw = F.col("value")
     return rows.select(
         "seq",
         "card_id",
@@ -178,7 +185,7 @@ def grade_prices(records: DataFrame, given_id: bool = False) -> DataFrame:
             "hit",
             "tcgplayer_id",
             utc_date(F.col("fetched_at")).alias("captured_on"),
-            F.explode(_object_entries(c, "$.ebay.salesByGrade")).alias("raw_grade", "_g"),
+            F.explode(_object_entries(c, "$.ebay.salesByGrade", GRADE_ENTRY)).alias("raw_grade", "_g"),
         )
         .select(
             "seq",
@@ -187,9 +194,9 @@ def grade_prices(records: DataFrame, given_id: bool = False) -> DataFrame:
             "captured_on",
             "raw_grade",
             normalise_grade(F.col("raw_grade")).alias("grade"),
-            price_from_variant(F.try_variant_get(g, "$.medianPrice", "variant")).alias("median_usd"),
-            price_from_variant(F.try_variant_get(g, "$.averagePrice", "variant")).alias("average_usd"),
-            integral_count(F.try_variant_get(g, "$.count", "variant")).alias("sales_count"),
+            price_from_variant(g["medianPrice"]).alias("median_usd"),
+            price_from_variant(g["averagePrice"]).alias("average_usd"),
+            integral_count(g["count"]).alias("sales_count"),
         )
     )
 

@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 
 SNAPSHOT_PARTITION = "captured_on"
 
+# Row-group size of staged intermediates: small enough that a staged result
+# written by few tasks is still read back by many.
+STAGING_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (set locally when unset in local mode)."""
@@ -91,7 +95,7 @@ class Store:
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back (cuts lineage, survives lost executors)."""
         target = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").option("parquet.block.size", STAGING_ROW_GROUP_BYTES).parquet(target)
         return self.spark.read.parquet(target)
 
     def write_report(self, report: DataFrame) -> DataFrame:
@@ -142,7 +146,7 @@ class Store:
     def rewrite_dates(self, table: str, rows: DataFrame, base: DataFrame | None = None) -> DataFrame:
         """Replace the capture dates present in ``rows`` and return the whole table."""
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(staging)
+        rows.write.mode("errorifexists").option("parquet.block.size", STAGING_ROW_GROUP_BYTES).parquet(staging)
         staged = self.spark.read.parquet(staging)
         (
             self._by_date(staged)
