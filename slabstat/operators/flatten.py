@@ -239,7 +239,7 @@ def mover_enrichment(movers: DataFrame, details: DataFrame) -> DataFrame:
 
     ``details`` are first hits of mover-detail lookups (seq, run_id,
     request_key, fetched_at, card), reduced here to the highest seq per run
-    and key.  Besides the contract columns the result keeps the detail's
+    and key.  Besides the enriched fields the result keeps the detail's
     fetch time and record for the grade rows.
     """
     d = (

@@ -94,9 +94,13 @@ def mover_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict per landed response; bad ones are written to a quarantine table."""
-    verdicts = landing.response_validation(Tables(spark, data_dir).responses)
+    """Verdict per landed response; bad ones are written to a quarantine table.
+
+    Verdicts are computed once and staged; the quarantine is cut from the
+    staged table and the staged table is returned.
+    """
     store = Store.for_run(spark, "validation")
+    verdicts = store.stage("verdicts", landing.response_validation(Tables(spark, data_dir).responses))
     verdicts.filter(F.col("verdict") != "ok").write.parquet(store.path("quarantine"))
     return verdicts
 
