@@ -23,7 +23,7 @@ def search_term_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def planned_interest(t: Tables) -> DataFrame:
     """Card-interest rows for the top sellers' terms from landed interest responses."""
     plan = d.search_term_plan(g.top_sellers(t.grade_snapshots, t.graded_cards))
-    return d.interest_by_card(landing.interest_long(t.responses), plan)
+    return d.interest_by_card(landing.interest_long(t.responses, distinct=False), plan)
 
 
 def interest_by_card(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def upsert_grade_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_term_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    points = landing.interest_long(t.responses)
+    points = landing.interest_long(t.responses, distinct=False)
     single = landing.landed(t.responses, "interest").filter(~F.col("request_key").contains(",")).select("seq")
     points = points.join(single.distinct(), "seq", "left_semi")
     store = Store.for_run(spark, "terms")
@@ -98,7 +98,7 @@ def upsert_term_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_card_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     plan = d.search_term_plan(g.top_sellers(t.grade_snapshots, t.graded_cards))
-    rows = d.interest_by_card(landing.interest_long(t.responses), plan)
+    rows = d.interest_by_card(landing.interest_long(t.responses, distinct=False), plan)
     store = Store.for_run(spark, "card-interest")
     return merge_snapshots(store, "card_interest", t.card_interest, rows, ing.upsert_card_interest)
 
@@ -168,7 +168,7 @@ def term_points(responses: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """Interest points of requests for exactly one active watched term."""
     terms = active(watch_terms).select(F.col("term").alias("request_key")).distinct()
     wanted = landing.landed(responses, "interest").join(terms, "request_key", "left_semi")
-    return landing.interest_long(wanted)
+    return landing.interest_long(wanted, distinct=False)
 
 
 def ingest_term_interest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def card_interest_rows(responses: DataFrame, plan: DataFrame) -> DataFrame:
     marked = per_term.join(F.broadcast(plan.select("search_term").withColumn("_p", F.lit(True))), "search_term", "left")
     complete = marked.groupBy("seq").agg(F.bool_and(F.coalesce(F.col("_p"), F.lit(False))).alias("_all"))
     keep = complete.filter("_all").select("seq")
-    points = landing.interest_long(responses).join(keep, "seq", "left_semi")
+    points = landing.interest_long(responses, distinct=False).join(keep, "seq", "left_semi")
     return d.interest_by_card(points, plan)
 
 

@@ -299,18 +299,20 @@ def mover_lists(responses: DataFrame, categories: Sequence[str] = tuple(MOVER_CA
 # ---------------------------------------------------------------------------
 
 
-def interest_long(responses: DataFrame) -> DataFrame:
+def interest_long(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """Landed wide interest series as one row per (response, term, date).
 
     ``request_key`` lists the requested terms, comma-separated.  A term's
     series is the field named exactly like it; for a single-term request whose
     field is missing, the first field other than ``date`` and ``isPartial`` is
     used.  Values are truncated toward zero; null and non-numeric values give
-    no row.  Rows flagged ``isPartial`` stay.
+    no row.  Rows flagged ``isPartial`` stay.  With ``distinct`` false,
+    landed copies are kept (for callers that reduce by key next), so bodies
+    are parsed where they are read and never shuffled.
     """
-    src = distinct_landings(
-        landed(responses, "interest").filter(F.col("status") == 200).select("seq", "fetched_at", "request_key", "body")
-    )
+    src = landed(responses, "interest").filter(F.col("status") == 200).select("seq", "fetched_at", "request_key", "body")
+    if distinct:
+        src = distinct_landings(src)
     j = parse(F.col("body"), INTEREST_BODY)
     terms = F.split(F.col("request_key"), ",")
     points = src.select(
