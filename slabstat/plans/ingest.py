@@ -52,6 +52,7 @@ def merge_snapshots(store: Store, table: str, base: DataFrame, rows: DataFrame,
 
 
 def upsert_catalog_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog cards of all landed pages merged into the raw-card dimension."""
     t = Tables(spark, data_dir)
     rows = catalog_card_rows(landing.catalog_pages(t.responses, as_text=False))
     return merge_dimension(Store.for_run(spark, "catalog"), "catalog_cards", t.catalog_cards, rows, ing.upsert_catalog_cards)
@@ -67,12 +68,14 @@ def graded_batch(responses: DataFrame) -> DataFrame:
 
 
 def upsert_graded_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded-card rows of all four feeds merged into the graded dimension."""
     t = Tables(spark, data_dir)
     rows = graded_batch(t.responses)
     return merge_dimension(Store.for_run(spark, "graded"), "graded_cards", t.graded_cards, rows, ing.upsert_graded_cards)
 
 
 def upsert_variant_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variant prices of all landed pages merged into the daily snapshots."""
     t = Tables(spark, data_dir)
     rows = variant_prices(landing.catalog_pages(t.responses, as_text=False))
     store = Store.for_run(spark, "variants")
@@ -80,6 +83,7 @@ def upsert_variant_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_grade_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade prices of all graded feeds merged into the daily snapshots."""
     t = Tables(spark, data_dir)
     store = Store.for_run(spark, "grades")
     _, rows = ing.graded_rows(graded_records(t.responses))
@@ -87,6 +91,7 @@ def upsert_grade_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_term_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-term interest series merged into the term-interest table."""
     t = Tables(spark, data_dir)
     points = landing.interest_long(t.responses, distinct=False)
     single = landing.landed(t.responses, "interest").filter(~F.col("request_key").contains(",")).select("seq")
@@ -96,6 +101,7 @@ def upsert_term_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_card_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest points of planned terms merged into the card-interest table."""
     t = Tables(spark, data_dir)
     plan = d.search_term_plan(g.top_sellers(t.grade_snapshots, t.graded_cards))
     rows = d.interest_by_card(landing.interest_long(t.responses, distinct=False), plan)
@@ -134,12 +140,14 @@ def _graded_ingest(
 
 
 def ingest_set_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set crawl: graded cards and per-grade snapshots from set pages."""
     t = Tables(spark, data_dir)
     records = ing.set_records(t.responses)
     return _graded_ingest(spark, t, "set-crawl", records, lambda staged: rep.set_report(t.responses, staged))
 
 
 def ingest_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist ingest: first lookup hit of each active watched card."""
     t = Tables(spark, data_dir)
     records = ing.watch_records(t.responses, t.watch_cards)
     return _graded_ingest(
@@ -148,12 +156,14 @@ def ingest_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_dashboard_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit of landed dashboard searches stored as cards and snapshots."""
     t = Tables(spark, data_dir)
     records = ing.search_records(t.responses)
     return _graded_ingest(spark, t, "searches", records, lambda staged: rep.search_report(t.responses, staged))
 
 
 def ingest_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-mover ingest: unique movers enriched by their detail lookups."""
     t = Tables(spark, data_dir)
     store = Store.for_run(spark, "movers")
     enriched = store.stage("enriched_movers", ing.mover_records(t.responses))
@@ -172,6 +182,7 @@ def term_points(responses: DataFrame, watch_terms: DataFrame) -> DataFrame:
 
 
 def ingest_term_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed interest series of active watched terms stored per term and date."""
     t = Tables(spark, data_dir)
     store = Store.for_run(spark, "term-interest")
     points = store.stage("points", term_points(t.responses, t.watch_terms))
@@ -193,6 +204,7 @@ def card_interest_rows(responses: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def ingest_card_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed interest of the top sellers' terms stored as one full series per capture day."""
     t = Tables(spark, data_dir)
     store = Store.for_run(spark, "card-interest")
     plan = store.stage("plan", d.search_term_plan(g.top_sellers(t.grade_snapshots, t.graded_cards)))
@@ -227,5 +239,6 @@ def rebuild_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and run: items, stored, failed, with grades, bad responses, run failure."""
     t = Tables(spark, data_dir)
     return rep.run_report(t.responses, t.watch_sets, t.watch_cards, t.watch_terms)

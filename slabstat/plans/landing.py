@@ -13,52 +13,64 @@ from slabstat.store import Store
 
 
 def catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards of the used pages of numbered catalog fetches."""
     return landing.catalog_pages(Tables(spark, data_dir).responses)
 
 
 def set_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded cards of the used offset pages of set crawls."""
     return landing.set_pages(Tables(spark, data_dir).responses)
 
 
 def lookup_results(spark: SparkSession, data_dir: str, first_only: bool = False) -> DataFrame:
+    """Card records of lookup responses (list, single object or null data)."""
     return landing.lookup_results(Tables(spark, data_dir).responses, first_only=first_only)
 
 
 def mover_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the market-mover category lists with rank and position."""
     return landing.mover_lists(Tables(spark, data_dir).responses)
 
 
 def interest_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed wide interest series as one row per term and date."""
     return landing.interest_long(Tables(spark, data_dir).responses)
 
 
 def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD to MXN and JPY from the latest exchange-rate response, with defaults."""
     return landing.fx_rates(Tables(spark, data_dir).responses)
 
 
 def active_watch_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched sets to crawl, in id order."""
     return wl.active_watch_sets(Tables(spark, data_dir).watch_sets)
 
 
 def active_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched search terms to fetch, in id order."""
     return wl.active_watch_terms(Tables(spark, data_dir).watch_terms)
 
 
 def watch_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup key of every active watched card."""
     return wl.watch_lookup_keys(Tables(spark, data_dir).watch_cards)
 
 
 def catalog_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog card records flattened into card-dimension rows."""
     pages = landing.catalog_pages(Tables(spark, data_dir).responses, as_text=False)
     return fl.catalog_card_rows(pages)
 
 
 def variant_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned price row per variant entry of each catalog card."""
     pages = landing.catalog_pages(Tables(spark, data_dir).responses, as_text=False)
     return fl.variant_prices(pages)
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw catalog price value with its two-decimal amount."""
     pages = landing.catalog_pages(Tables(spark, data_dir).responses, as_text=False)
     return fl.clean_prices(pages)
 
@@ -73,18 +85,22 @@ def graded_records(responses: DataFrame) -> DataFrame:
 
 
 def graded_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded card records of any feed mapped to graded-card rows."""
     return fl.graded_card_rows(graded_records(Tables(spark, data_dir).responses))
 
 
 def grade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per grade entry of each graded card's sales-by-grade map."""
     return fl.grade_prices(graded_records(Tables(spark, data_dir).responses))
 
 
 def unique_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-preserving distinct union of each run's mover lists."""
     return fl.unique_movers(landing.mover_lists(Tables(spark, data_dir).responses))
 
 
 def mover_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique movers joined to their first detail record."""
     responses = Tables(spark, data_dir).responses
     movers = fl.unique_movers(landing.mover_lists(responses))
     details = landing.lookup_results(responses, feeds=("mover_detail",), first_only=True, as_text=False)
@@ -106,4 +122,5 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that landed after later fetches, with how far behind they were."""
     return landing.landing_lag(Tables(spark, data_dir).responses)
