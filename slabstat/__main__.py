@@ -1,8 +1,10 @@
 """Run one job from the command line, e.g. with spark-submit.
 
-    spark-submit -m slabstat grade_ladder /data/cards --output /data/out/grade_ladder
+    spark-submit --py-files slabstat.zip slabstat/__main__.py grade_ladder /data/cards --output /data/out/grade_ladder
     python -m slabstat --list
 
+(``slabstat.zip`` is the zipped ``slabstat`` folder, shipped to the executors.)
+
 Without ``--output`` the first rows are printed.  Jobs are the
 ``(spark, data_dir)`` functions of ``slabstat.plans``.
 """
