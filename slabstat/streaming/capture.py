@@ -146,7 +146,9 @@ class CaptureStream:
     def _fold_catalog(self, batch: DataFrame) -> None:
         if self.watch_sets is None:
             return
-        pages = ing.catalog_batch(batch, self.watch_sets)
+        pages = self.store.stage("catalog-pages", ing.catalog_batch(batch, self.watch_sets))
+        if pages.isEmpty():
+            return
         cards, prices = ing.catalog_rows(pages)
         card_batch = ing.reduce_catalog_rows(cards).join(
             cards.groupBy("card_id").agg(F.max("seq").alias(ORDER)), "card_id"
