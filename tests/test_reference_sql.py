@@ -3,6 +3,8 @@
 import pytest
 
 from slabstat.plans import demand, landing, market, raw, reference_sql
+from slabstat.sources.landing import landing_lag
+from slabstat.sources.tables import read_table
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 EXACT = {
@@ -89,3 +91,9 @@ def test_grade_price_quantiles_within_two_percent(spark, sf001, con):
         assert got[grade][0] == n
         assert abs(got[grade][1] - p50) <= 0.02 * abs(p50)
         assert abs(got[grade][2] - p90) <= 0.02 * abs(p90)
+
+
+@pytest.mark.parametrize("bucket_size", [1, 7, 1000])
+def test_landing_lag_carries_across_buckets(spark, sf001, con, bucket_size):
+    got = rows_of_spark(landing_lag(read_table(spark, sf001, "responses"), bucket_size=bucket_size))
+    assert_same(got, rows_of_duck(con, reference_sql("landing_lag")), f"landing_lag/{bucket_size}")
