@@ -15,13 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstat.llm.columns import lower_ascii, text_or_empty
+from slabstat.llm.groups import join_groups
 from slabstat.store import Store
 
-# A digest shared by more than this part of a batch is joined by broadcast, so
-# that its rows stay spread over all tasks.  There can be no more than
-# 1 / HOT_SHARE such digests.
-HOT_SHARE = 1 / 1000
-
 
 class DigestIndex:
     """An index of the texts kept so far, in the folder ``path``.
@@ -75,7 +71,7 @@ class DigestIndex:
             .repartition(self.buckets, "digest")
             .write.insertInto(self.table)
         )
-        return self._spread(batch, decided, batch.count()).select(
+        return join_groups(batch, decided, "digest", "group_size").select(
             "doc_id",
             "keep_id",
             "group_size",
@@ -83,14 +79,6 @@ class DigestIndex:
             F.col("digest").alias("text_sha256"),
         )
 
-    @staticmethod
-    def _spread(batch: DataFrame, decided: DataFrame, rows: int) -> DataFrame:
-        """Give every row of the batch its group's decision without gathering a large group in one task."""
-        is_hot = F.col("group_size") > max(1, rows * HOT_SHARE)
-        hot = decided.filter(is_hot)
-        rest = batch.join(F.broadcast(hot.select("digest")), "digest", "left_anti")
-        return batch.join(F.broadcast(hot), "digest").unionByName(rest.join(decided.filter(~is_hot), "digest"))
-
 
 def deduplicate(docs: DataFrame) -> DataFrame:
     """``DigestIndex.add`` with a new index of its own: duplicates within ``docs`` only."""
