@@ -43,3 +43,36 @@ def running_sum(values: Column) -> Column:
         ),
         lambda acc: acc["sums"],
     )
+
+
+MATCHES = "array<struct<start:bigint,until:bigint,value:string,before:string>>"
+
+
+def find_all(text: Column, pattern: str, context: int = 40) -> Column:
+    """All matches of a pattern, leftmost first and without overlap, in time linear in the text.
+
+    Positions are code points from 0, ``until`` is exclusive, and ``before``
+    holds up to ``context`` characters between a match and the one before it.
+    """
+
+    def located(found: Column, gaps: Column) -> Column:
+        steps = F.transform(found, lambda value, i: (F.length(F.get(gaps, i)) + F.length(value)).cast("long"))
+        return bind(
+            running_sum(steps),
+            lambda ends: F.transform(
+                found,
+                lambda value, i: F.struct(
+                    (F.get(ends, i) - F.length(value)).alias("start"),
+                    F.get(ends, i).alias("until"),
+                    value.alias("value"),
+                    F.right(F.get(gaps, i), F.lit(context)).alias("before"),
+                ),
+            ),
+        )
+
+    return bind(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda found: F.when(
+            F.size(found) > 0, bind(F.split(text, pattern, -1), lambda gaps: located(found, gaps))
+        ).otherwise(F.array().cast(MATCHES)),
+    )

@@ -87,10 +87,10 @@ def label_patterns(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     """The probability that texts with each pattern of votes are prose.
 
     ``patterns`` holds every distinct row of votes once, ``counts`` how many
-    texts have it.  Starts from the majority and assumes that the rules err
-    independently of one another.
+    texts have it.  Starts from trusting every vote for junk, as rules cast one
+    only on strong signs, and assumes that they err independently of one another.
     """
-    prose = np.clip(0.5 + ((patterns == PROSE).sum(1) - 3.0 * (patterns == JUNK).sum(1)) / patterns.shape[1], 0.05, 0.95)
+    prose = np.where((patterns == JUNK).any(1), 0.1, np.where((patterns == PROSE).any(1), 0.95, 0.5))
     cast = np.stack([patterns == vote for vote in (JUNK, ABSTAIN, PROSE)], axis=2)
     for _ in range(rounds):
         log_odds = np.zeros(len(patterns))
