@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstat.llm import exact_dedup, jaccard_join, mixing, piece_tokens, quality
+from slabstat.llm.groups import sent_if_small
 from slabstat.store import Store
 
 
@@ -34,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for."""
     copies = mixing.mix(docs).select(F.col("doc_id").alias("mixed_id"), "copies").dropDuplicates(["mixed_id"])
-    mixed = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
+    mixed = docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return mixed.withColumn("copies", repeats).select(*[docs[c] for c in docs.columns])
 
@@ -45,7 +46,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(dropped.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
 STAGES = [

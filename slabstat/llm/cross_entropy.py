@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstat.llm.arrow_text import mix_bits
+from slabstat.llm.groups import sent_if_small
 from slabstat.store import Store
 
 ORDER = 5
 SMOOTHING = 0.1
 BLOCK_ROWS = 4_000
 CHUNK_CHARS = 1_000_000
-# Ids of target documents are sent to every executor up to this number, else joined.
-MAX_SENT_IDS = 2_000_000
 
 
 def _chunks(texts: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,7 +81,7 @@ def _score_block(docs: pa.Table, gains: pa.Table, order: int) -> pa.Table:
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     ids = ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids, "doc_id", "left_semi")
+    return docs.join(sent_if_small(ids), "doc_id", "left_semi")
 
 
 def entropy_difference(docs: DataFrame, target_ids: DataFrame, order: int = ORDER) -> DataFrame:

@@ -10,6 +10,7 @@ from slabstat.store import Store
 # A group with more than this part of all rows is joined by broadcast, so that
 # its rows stay where they are.  There can be no more than 1 / HOT_SHARE of them.
 HOT_SHARE = 1 / 1000
+MAX_SENT_ROWS = 1_000_000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
@@ -20,6 +21,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(F.broadcast(hot), key).unionByName(rest.join(groups.filter(~is_hot), key))
 
 
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a table of ids to be sent to every executor where it has few rows; a larger one is joined by shuffle.
+
+    This spares shuffling the texts that it is joined with.
+    """
+    return F.broadcast(ids) if ids.count() <= MAX_SENT_ROWS else ids
+
+
 def connected(links: DataFrame, store: Store) -> DataFrame:
     """The smallest id reachable from each id in ``links (a, b)``: id, component.
 

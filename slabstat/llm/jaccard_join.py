@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstat.llm.arrow_text import hash_ngrams, hash_words, mix_bits
-from slabstat.llm.groups import connected, join_groups
+from slabstat.llm.groups import connected, join_groups, sent_if_small
 from slabstat.store import Store
 
 SHINGLE_WORDS = 5
@@ -210,7 +210,7 @@ def _linked(docs: DataFrame, hoods: DataFrame, n: int, percent: int) -> DataFram
     dealt = join_groups(hoods, tiles, "component", "tiles").select("id", "component", "tiles", tile.alias("tile"))
     others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
     pair = lambda t: F.struct("component", F.least(t, F.col("tile")).alias("i"), F.greatest(t, F.col("tile")).alias("j"))
-    members = docs.join(dealt, docs["doc_id"] == dealt["id"]).dropDuplicates(["doc_id"])
+    members = docs.join(sent_if_small(dealt), F.col("doc_id") == F.col("id")).dropDuplicates(["doc_id"])
     searches = members.select("doc_id", "text", F.explode(F.transform(others, pair)).alias("place")).select(
         "doc_id", "text", F.concat_ws("/", "place.component", "place.i", "place.j").alias("search")
     )
