@@ -150,12 +150,12 @@ def graded_card_rows(records: DataFrame) -> DataFrame:
             "feed",
             "hit",
             "tcgplayer_id",
-            text_at(c, "$.name").alias("name"),
+            first_nonempty(text_at(c, "$.name")).alias("name"),
             first_nonempty(
                 text_at(c, "$.setName"), F.when(watch, text_at(c, "$.set.name"))
             ).alias("set_name"),
             first_nonempty(text_at(c, "$.cardNumber"), F.when(watch, text_at(c, "$.number"))).alias("number"),
-            text_at(c, "$.rarity").alias("rarity"),
+            first_nonempty(text_at(c, "$.rarity")).alias("rarity"),
             first_nonempty(
                 text_at(c, "$.imageCdnUrl400"),
                 text_at(c, "$.imageCdnUrl200"),

@@ -16,7 +16,7 @@ def history_label(name: Column, set_name: Column) -> Column:
 
 def cards_with_history(cards: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Graded cards with at least one snapshot, labelled ``name (set)``."""
-    return cards.join(snapshots.select("tcgplayer_id"), "tcgplayer_id", "left_semi").select(
+    return cards.join(snapshots.select("tcgplayer_id").distinct(), "tcgplayer_id", "left_semi").select(
         "tcgplayer_id", "name", "set_name", history_label(F.col("name"), F.col("set_name")).alias("label")
     )
 

@@ -51,10 +51,6 @@ def merge(
     return joined.select(*keys, *out).select(*columns)
 
 
-# A batch writes to at most this many capture dates (one per day of history).
-MAX_TOUCHED_DATES = 100_000
-
-
 def touched_dates(batch: DataFrame, partition_col: str = "captured_on") -> list:
     """Distinct capture dates a batch writes to.
 
@@ -62,10 +58,7 @@ def touched_dates(batch: DataFrame, partition_col: str = "captured_on") -> list:
     collected and used as a static partition filter: the scan of the stored
     table then reads only those dates, whatever the optimizer's estimates.
     """
-    dates = [r[0] for r in batch.select(partition_col).distinct().limit(MAX_TOUCHED_DATES + 1).collect()]
-    if len(dates) > MAX_TOUCHED_DATES:
-        raise ValueError(f"a batch may touch at most {MAX_TOUCHED_DATES} capture dates")
-    return dates
+    return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
 def merge_partitions(

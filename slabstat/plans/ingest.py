@@ -60,8 +60,8 @@ def upsert_catalog_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graded_batch(responses: DataFrame) -> DataFrame:
     """Graded-card rows of set pages, first watch hits, search hits and enriched movers."""
-    records = graded_records(responses).filter((F.col("feed") != "watch") | (F.col("hit") == 0))
-    records = records.filter(F.col("feed") != "mover_detail")
+    records = graded_records(responses, feeds=("watch", "search"), distinct=False)
+    records = records.filter((F.col("feed") != "watch") | (F.col("hit") == 0))
     rows, _ = ing.graded_rows(records)
     movers, _ = ing.mover_rows(ing.mover_records(responses))
     return rows.drop("feed").unionByName(movers)
@@ -86,7 +86,7 @@ def upsert_grade_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade prices of all graded feeds merged into the daily snapshots."""
     t = Tables(spark, data_dir)
     store = Store.for_run(spark, "grades")
-    _, rows = ing.graded_rows(graded_records(t.responses))
+    _, rows = ing.graded_rows(graded_records(t.responses, distinct=False))
     return merge_snapshots(store, "grade_snapshots", t.grade_snapshots, rows, ing.upsert_grade_snapshots)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +73,20 @@ def variant_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw catalog price value with its two-decimal amount."""
-    pages = landing.catalog_pages(Tables(spark, data_dir).responses, as_text=False)
-    return fl.clean_prices(pages)
+    responses = landing.with_prices_as_text(Tables(spark, data_dir).responses)
+    return fl.clean_prices(landing.catalog_pages(responses, as_text=False))
 
 
-def graded_records(responses: DataFrame) -> DataFrame:
-    """Graded card records of lookups (all hits) and used set pages."""
-    lookups = landing.lookup_results(responses, as_text=False).select("seq", "feed", "hit", "fetched_at", "card")
+def graded_records(
+    responses: DataFrame, feeds: Sequence[str] = landing.LOOKUP_FEEDS, distinct: bool = True
+) -> DataFrame:
+    """Graded card records of lookups (all hits) and used set pages.
+
+    Without ``distinct`` a response landed twice gives its records twice, which
+    spares shuffling bodies where the next step keeps one row per key.
+    """
+    lookups = landing.lookup_results(responses, feeds=feeds, as_text=False, distinct=distinct)
+    lookups = lookups.select("seq", "feed", "hit", "fetched_at", "card")
     sets = landing.set_pages(responses, as_text=False).select(
         "seq", F.lit("sets").alias("feed"), F.col("pos").alias("hit"), "fetched_at", "card"
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from slabstat.functions.money import number_from_text, number_from_variant
 
 CORRUPT = "_corrupt"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # Body schemas.  ``_corrupt`` is filled when the body is not a JSON object.
 PAGE_BODY = f"data array<variant>, totalCount variant, {CORRUPT} string"
@@ -35,6 +35,8 @@ FX_BODY = f"rates variant, {CORRUPT} string"
 INTEREST_BODY = f"data array<map<string,string>>, {CORRUPT} string"
 CHECK_BODY = f"data variant, rates variant, {CORRUPT} string"
 
+LOOKUP_FEEDS = ("watch", "search", "mover_detail")
+
 CATALOG_PAGE_SIZE = 250
 SET_PAGE_SIZE = 50
 
@@ -64,8 +66,19 @@ def parse(body: Column, schema: str) -> Column:
 
 
 def is_object_body(parsed: Column, body: Column) -> Column:
-    """True when ``body`` parsed as a JSON object."""
-    return body.isNotNull() & parsed[CORRUPT].isNull()
+    """True when ``body`` is one JSON object, with nothing but white space around it."""
+    text = F.btrim(body, F.lit(" \t\r\n"))
+    whole = text.startswith("{") & text.endswith("}")
+    return F.coalesce(whole & parsed[CORRUPT].isNull(), F.lit(False))
+
+
+def with_prices_as_text(responses: DataFrame) -> DataFrame:
+    """Responses whose catalog price numbers are quoted, so that parsing keeps their spelling (``12.50``, ``1e3``).
+
+    A quote inside a JSON string is always escaped, so only keys match.
+    """
+    number = r'(?<!\\)"(market|low|mid|high)"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    return responses.withColumn("body", F.regexp_replace("body", number, '"$1":"$2"'))
 
 
 def landed(responses: DataFrame, *feeds: str) -> DataFrame:
@@ -74,7 +87,7 @@ def landed(responses: DataFrame, *feeds: str) -> DataFrame:
 
 def distinct_landings(df: DataFrame) -> DataFrame:
     """One row per ``seq``: landed copies are identical, so any copy will do."""
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
@@ -199,7 +212,7 @@ def _is_object_variant(v: Column) -> Column:
 
 def lookup_results(
     responses: DataFrame,
-    feeds: Sequence[str] = ("watch", "search", "mover_detail"),
+    feeds: Sequence[str] = LOOKUP_FEEDS,
     first_only: bool = False,
     as_text: bool = True,
     distinct: bool = True,

@@ -17,15 +17,10 @@ EXACT = {
     "buy_candidates": market.buy_candidates,
     "target_buy_band": market.target_buy_band,
     "candidate_digest": market.candidate_digest,
-    "grade_ladder": market.grade_ladder,
     "sales_by_name": market.sales_by_name,
     "capture_calendar": market.capture_calendar,
     "best_variant": raw.best_variant,
     "most_valuable": raw.most_valuable,
-    "window_price_change": raw.window_price_change,
-    "gainers_losers": raw.gainers_losers,
-    "weekly_price_change": market.weekly_price_change,
-    "weekly_drops": market.weekly_drops,
     "top_sellers": market.top_sellers,
     "cards_with_history": market.cards_with_history,
     "history_coverage": market.history_coverage,
@@ -41,11 +36,9 @@ EXACT = {
     "grade_facets": market.grade_facets,
     "fx_rates": landing.fx_rates,
     "multi_currency": market.multi_currency,
-    "featured_grade_ladder": market.featured_grade_ladder,
     "response_validation": landing.response_validation,
     "budget_screen_priced": market.budget_screen_priced,
     "most_valuable_priced": raw.most_valuable_priced,
-    "weekly_drops_priced": market.weekly_drops_priced,
     "buy_advice_sheet": market.buy_advice_sheet,
 }
 
