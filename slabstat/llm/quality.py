@@ -27,6 +27,8 @@ BUCKETS = 512
 TRAINING_TEXTS = 20_000
 KEEP_FROM = 0.5
 JUNK, ABSTAIN, PROSE = 0, 1, 2
+# The rules vote for junk on strong signs only: on prose, no more often than this.
+FALSE_ALARMS = 0.0005
 
 # Each measure of a text, with the value from which it votes for prose and that from which it votes for junk.
 MEASURES = {
@@ -97,6 +99,8 @@ def label_patterns(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
         for belief, sign in ((prose, 1), (1 - prose, -1)):
             weight = belief * counts
             rates = (np.einsum("p,prv->rv", weight, cast) + 0.5) / (weight.sum() + 1.5)
+            if sign > 0:
+                rates[:, JUNK] = np.minimum(rates[:, JUNK], FALSE_ALARMS)
             log_odds += sign * (np.log(rates)[None] * cast).sum((1, 2)) + sign * np.log(weight.sum() + 1)
         prose = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return prose
