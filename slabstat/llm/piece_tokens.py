@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 # Distinct pieces of text, and pairs of tokens, that a task remembers at most.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 class Vocabulary:
@@ -78,22 +78,26 @@ class Encoder(dict):
 
     def fits(self, before: int, token: int) -> bool:
         """Whether two tokens stay as they are side by side; ``before`` is -1 at the start or after an unknown character."""
-        known = self.apart.get((before, token))
-        if known is None:
-            names = [self.names[i] for i in (before, token) if i >= 0]
-            known = self.apart[before, token] = self.merged("".join(names)) == names
-        return known
+        names = [self.names[i] for i in (before, token) if i >= 0]
+        fits = self.apart[before, token] = self.merged("".join(names)) == names
+        return fits
 
     def encode(self, text: str) -> list[int]:
-        last = [(-1, 0)] * (len(text) + 1)  # of each prefix: its last token and that token's length
+        tokens, lengths = [-1] * (len(text) + 1), [0] * (len(text) + 1)  # the last token of each prefix
+        known = self.apart.get
         for end, (token, length) in self.automaton.iter(text):
-            if not last[end + 1][1] and self.fits(last[end + 1 - length][0], token):
-                last[end + 1] = token, length
+            end += 1
+            if lengths[end]:
+                continue
+            before = tokens[end - length]
+            fits = known((before, token))
+            if self.fits(before, token) if fits is None else fits:
+                tokens[end], lengths[end] = token, length
         ids, at = [], len(text)
         while at:
-            token, length = last[at]
+            length = lengths[at]
             if length:
-                ids.append(token)
+                ids.append(tokens[at])
             else:  # a character without a token of its own is spelled in bytes
                 length = 1
                 ids.extend(self.vocabulary.bytes[b] for b in reversed(text[at - 1].encode()))
