@@ -8,15 +8,19 @@ which stays apart from the last token before it when the two are merged on their
 own.  The ids are then read off backwards.  This takes time in proportion to the
 text, however long it runs without a space.
 
-No token has a space after another character, so texts are cut before spaces,
-and each distinct piece of a batch is encoded once.
+No token has a space after another character, and few characters besides letters
+stand next to a letter in any token.  Texts are cut where no token can reach
+across, and each distinct piece is encoded once, also for later tasks of the same
+Python worker.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ "
-# Distinct pieces of text, and pairs of tokens, that a task remembers at most.
+# Distinct pieces of text, and pairs of tokens, that a Python worker remembers at most.
 REMEMBERED = 500_000
 
 
@@ -49,23 +53,39 @@ class Vocabulary:
         for piece, i in self.pieces.items():
             self.surfaces[i] = piece.encode()
 
+    def cut(self) -> re.Pattern:
+        """Finds the pieces of a text that no token reaches out of."""
+        pairs = {pair for piece in self.pieces for pair in zip(piece, piece[1:]) if " " not in pair}
+        marks = {c for c in {*map(chr, range(128)), *"".join(self.pieces)} if c < "\U00010000" and not c.isalpha()} - {" "}
+        while mixed := {c for a, b in pairs if (a in marks) != (b in marks) for c in (a, b)} & marks:
+            marks -= mixed
+        some = re.escape("".join(sorted(marks)))
+        return re.compile(f" *[^ {some}]+| *[{some}]+| +" if marks else " *[^ ]+| +")
+
 
 class Encoder(dict):
-    """Token ids of pieces of text, by piece; missing ones are encoded when asked for."""
+    """Token ids of pieces of text, by piece, as 32-bit integers; missing ones are encoded when asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.cut = vocabulary.cut().findall
         self.names = {i: piece for piece, i in vocabulary.pieces.items()}
-        self.apart: dict[tuple[int, int], bool] = {}
+        # By token: whether it fits after another token, as far as tested.
+        self.after: dict[int, dict[int, bool]] = {i: {} for i in self.names}
+        self.tested = 0
         self.automaton = ahocorasick.Automaton()
         for piece, i in vocabulary.pieces.items():
-            self.automaton.add_word(piece, (i, len(piece)))
+            self.automaton.add_word(piece, (i, len(piece), self.after[i]))
         self.automaton.make_automaton()
 
-    def __missing__(self, piece: str) -> np.ndarray:
-        ids = self[piece] = np.array(self.encode(piece), dtype=np.int32)
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self.encode(piece)).tobytes()
         return ids
 
+    def encode_text(self, text: str) -> bytes:
+        """Token ids of a whole text."""
+        return b"".join(map(self.__getitem__, self.cut(" " + text.replace(SPACE, " ")))) if text else b""
+
     def merged(self, text: str) -> list[str]:
         """Merge the neighbours whose union scores best, the first of equals, until none is a token."""
         parts, scores = list(text), self.vocabulary.scores
@@ -79,18 +99,18 @@ class Encoder(dict):
     def fits(self, before: int, token: int) -> bool:
         """Whether two tokens stay as they are side by side; ``before`` is -1 at the start or after an unknown character."""
         names = [self.names[i] for i in (before, token) if i >= 0]
-        fits = self.apart[before, token] = self.merged("".join(names)) == names
+        fits = self.after[token][before] = self.merged("".join(names)) == names
+        self.tested += 1
         return fits
 
     def encode(self, text: str) -> list[int]:
         tokens, lengths = [-1] * (len(text) + 1), [0] * (len(text) + 1)  # the last token of each prefix
-        known = self.apart.get
-        for end, (token, length) in self.automaton.iter(text):
+        for end, (token, length, after) in self.automaton.iter(text):
             end += 1
             if lengths[end]:
                 continue
             before = tokens[end - length]
-            fits = known((before, token))
+            fits = after.get(before)
             if self.fits(before, token) if fits is None else fits:
                 tokens[end], lengths[end] = token, length
         ids, at = [], len(text)
@@ -108,8 +128,10 @@ class Encoder(dict):
         """Keep memory bounded, whatever the texts."""
         if len(self) > REMEMBERED:
             self.clear()
-        if len(self.apart) > REMEMBERED:
-            self.apart.clear()
+        if self.tested > REMEMBERED:
+            self.tested = 0
+            for tests in self.after.values():
+                tests.clear()
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -118,19 +140,22 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.arange(lengths.sum()) + shift]
 
 
-def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def encoder_of(model_proto: bytes) -> Encoder:
+    """The encoder of a model, kept for the next task of the same Python worker."""
+    return Encoder(Vocabulary(model_proto))
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
     """Add the column ``ids`` to batches with a column ``text``."""
-    encoder, cut = Encoder(vocabulary), re.compile(" *[^ ]+| +").findall
     for batch in batches:
-        ids, sizes = [], []
+        ids = []
         for text in batch.column("text").to_pylist():
-            found = [encoder[piece] for piece in cut(" " + text.replace(SPACE, " "))] if text else []
-            ids.append(np.concatenate(found) if found else np.zeros(0, dtype=np.int32))
-            sizes.append(len(ids[-1]))
+            ids.append(encoder.encode_text(text))
             encoder.forget()
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        values = pa.array(np.concatenate(ids) if ids else [], pa.int32())
-        yield batch.append_column("ids", pa.ListArray.from_arrays(offsets, values))
+        values = np.frombuffer(b"".join(ids), dtype=np.int32)
+        offsets = np.concatenate([[0], np.cumsum([len(i) // values.itemsize for i in ids])])
+        yield batch.append_column("ids", pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)))
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -160,10 +185,10 @@ def encode(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model.value)
+        encoder = encoder_of(model.value)
         small = (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500))
-        coded = encode_batches(small, vocabulary)
-        for batch in decode_batches(coded, vocabulary) if decode else coded:
+        coded = encode_batches(small, encoder)
+        for batch in decode_batches(coded, encoder.vocabulary) if decode else coded:
             yield batch.drop_columns(["text"])
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
