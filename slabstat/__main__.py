@@ -16,9 +16,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from slabstat.plans import demand, ingest, landing, market, raw
+from slabstat.plans import demand, ingest, landing, market, raw, trends
 
-MODULES = (market, raw, demand, landing, ingest)
+MODULES = (market, raw, demand, trends, landing, ingest)
 
 
 def jobs() -> dict:

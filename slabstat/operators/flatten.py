@@ -37,7 +37,7 @@ GRADE_ENTRY = "struct<medianPrice: variant, averagePrice: variant, count: varian
 PRICE_ENTRY = "struct<market: variant, low: variant, mid: variant, high: variant>"
 
 
-def _object_entries(v: Column, path: str, entry: str) -> Column:
+def object_entries(v: Column, path: str, entry: str) -> Column:
     """Entries of the JSON object at ``path`` whose value is an object, as ``entry`` structs.
 
     Casting an entry to a struct both tests that it is an object (scalars and
@@ -88,7 +88,7 @@ def _variant_entries(pages: DataFrame) -> DataFrame:
             "seq",
             "card_id",
             utc_date(F.col("fetched_at")).alias("captured_on"),
-            F.explode(_object_entries(c, "$.tcgplayer.prices", PRICE_ENTRY)).alias("variant", "_p"),
+            F.explode(object_entries(c, "$.tcgplayer.prices", PRICE_ENTRY)).alias("variant", "_p"),
         )
     )
 
@@ -185,7 +185,7 @@ def grade_prices(records: DataFrame, given_id: bool = False) -> DataFrame:
             "hit",
             "tcgplayer_id",
             utc_date(F.col("fetched_at")).alias("captured_on"),
-            F.explode(_object_entries(c, "$.ebay.salesByGrade", GRADE_ENTRY)).alias("raw_grade", "_g"),
+            F.explode(object_entries(c, "$.ebay.salesByGrade", GRADE_ENTRY)).alias("raw_grade", "_g"),
         )
         .select(
             "seq",
