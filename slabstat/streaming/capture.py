@@ -36,6 +36,7 @@ from slabstat.store import Store
 GRADED_FEEDS = ("sets", "watch", "search", "movers")
 CATALOG_FEEDS = ("catalog",)
 ORDER = "_seq"
+FIRST = "_first_seq"
 
 
 def _columns(table: str) -> list[str]:
@@ -47,25 +48,31 @@ def guarded_merge(
     batch: DataFrame,
     keys: Sequence[str],
     update_cols: Sequence[str],
+    first_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Merge ``batch`` (one row per key, with ``_seq``) unless the stored row is newer.
 
     ``current`` carries ``_seq`` as well (null for rows loaded before the
-    stream).  Columns outside ``update_cols`` keep their stored value.
+    stream).  Card tables also carry ``_first_seq``, the lowest seq of a card
+    that the stream added; it stays null for cards loaded before the stream,
+    whose columns outside ``update_cols`` never change.  For added cards,
+    ``first_cols`` come from the lowest seq and all others from the highest.
     """
     columns = current.columns
     values = [c for c in columns if c not in keys]
     b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in values], F.lit(True).alias("_in_batch"))
     j = current.select(*columns, F.lit(True).alias("_in_current")).join(b, list(keys), "full_outer")
-    newer = F.col("_in_batch") & (
-        F.col("_in_current").isNull() | F.col(ORDER).isNull() | (F.col(f"_b_{ORDER}") >= F.col(ORDER))
-    )
+    new = F.col("_in_current").isNull()
+    newer = F.col("_in_batch") & (new | F.col(ORDER).isNull() | (F.col(f"_b_{ORDER}") >= F.col(ORDER)))
     out = []
     for c in values:
         if c in update_cols or c == ORDER:
-            out.append(F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
+            replaced = newer
+        elif c in first_cols or c == FIRST:
+            replaced = F.col("_in_batch") & (new | (F.col(f"_b_{FIRST}") <= F.col(FIRST)))
         else:
-            out.append(F.when(F.col("_in_current").isNull(), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
+            replaced = newer & (new | F.col(FIRST).isNotNull())
+        out.append(F.when(replaced, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
     return j.select(*keys, *out).select(*columns)
 
 
@@ -91,16 +98,18 @@ class CaptureStream:
             unversioned = df.select(*_columns(table), F.lit(None).cast("bigint").alias(ORDER))
             if table in ("graded_cards", "catalog_cards"):
                 if store.read_dimension(table) is None:
-                    store.write_dimension(table, unversioned)
+                    store.write_dimension(table, unversioned.withColumn(FIRST, F.lit(None).cast("bigint")))
             else:
                 # Snapshot history stays where it is; the store only holds rewritten dates.
                 self.bases[table] = unversioned
 
     # -- table merges -----------------------------------------------------
 
-    def _merge_dimension(self, table: str, rows: DataFrame, update_cols: Sequence[str]) -> None:
+    def _merge_dimension(
+        self, table: str, rows: DataFrame, update_cols: Sequence[str], first_cols: Sequence[str] = ()
+    ) -> None:
         current = self.store.read_dimension(table)
-        merged = guarded_merge(current, rows, KEYS[table], update_cols)
+        merged = guarded_merge(current, rows, KEYS[table], update_cols, first_cols)
         self.store.write_dimension(table, merged)
 
     def _merge_snapshots(self, table: str, rows: DataFrame, update_cols: Sequence[str]) -> None:
@@ -138,7 +147,7 @@ class CaptureStream:
             KEYS["grade_snapshots"],
             ["seq", "hit", "raw_grade"],
         )
-        self._merge_dimension("graded_cards", card_batch.drop("hit"), ing.GRADED_UPDATED)
+        self._merge_dimension("graded_cards", card_batch.withColumn(FIRST, F.col(ORDER)), ing.GRADED_UPDATED)
         self._merge_snapshots(
             "grade_snapshots", grade_batch.drop("hit", "raw_grade"), ing.GRADE_MEASURES
         )
@@ -151,9 +160,9 @@ class CaptureStream:
             return
         cards, prices = ing.catalog_rows(pages)
         card_batch = ing.reduce_catalog_rows(cards).join(
-            cards.groupBy("card_id").agg(F.max("seq").alias(ORDER)), "card_id"
+            cards.groupBy("card_id").agg(F.max("seq").alias(ORDER), F.min("seq").alias(FIRST)), "card_id"
         )
-        self._merge_dimension("catalog_cards", card_batch, ing.CATALOG_UPDATED)
+        self._merge_dimension("catalog_cards", card_batch, ing.CATALOG_UPDATED, ing.CATALOG_KEPT)
         price_batch = ing.reduce_batch_keep_seq(
             prices.select("seq", *_columns("variant_snapshots")), KEYS["variant_snapshots"], ["seq"]
         )
