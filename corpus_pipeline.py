@@ -16,6 +16,8 @@ from slabstat.llm import exact_dedup, jaccard_join, mixing, piece_tokens, qualit
 from slabstat.llm.groups import sent_if_small
 from slabstat.store import Store
 
+ROW = "_row"
+
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that read like prose."""
@@ -23,21 +25,30 @@ def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of all with the same text."""
-    return _without(docs, exact_dedup.deduplicate(docs).filter("NOT kept"))
+    """One row of all with the same text: that of the largest doc_id, where a missing one ranks lowest.
+
+    Rows are decided one by one, so rows that share an id, or have none, stay
+    for as long as their texts differ.
+    """
+    rows = _numbered(docs)
+    return _without(rows, exact_dedup.deduplicate(_by_number(rows)).filter("NOT kept"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group whose five-word shingles agree by four fifths."""
-    return _without(docs, jaccard_join.near_duplicates(docs).filter("doc_id != component_id"))
+    """One row of every group whose five-word shingles agree by four fifths: that of the smallest doc_id.
+
+    Rows are decided one by one, as in ``drop_copies``.  Texts without words have no near copies.
+    """
+    rows = _numbered(docs)
+    return _without(rows, jaccard_join.near_duplicates(_by_number(rows)).filter("doc_id != component_id"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the target weights of their sources ask for."""
-    copies = mixing.mix(docs).select(F.col("doc_id").alias("mixed_id"), "copies").dropDuplicates(["mixed_id"])
-    mixed = docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    """Rows as often as the target weights of their sources ask for, each decided by itself."""
+    rows = _numbered(docs)
+    copies = mixing.mix(_by_number(rows)).select(F.col("doc_id").alias(ROW), "copies")
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mixed.withColumn("copies", repeats).select(*[docs[c] for c in docs.columns])
+    return rows.join(sent_if_small(copies), ROW).withColumn("copies", repeats).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +56,25 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return piece_tokens.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], piece_tokens.MODEL_FILE))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(sent_if_small(dropped.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in the column ``ROW``, in the order of doc_id.
+
+    That is the doc_id itself where every row has another one.  Otherwise the
+    rows are sorted, numbered and written, so that each keeps its number
+    however often they are read.  Rows of one id are spread over the tasks.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    in_order = docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_first(), ROW)
+    return Store.for_run(docs.sparkSession, "corpus-rows").stage("rows", in_order.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def _without(rows: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.join(sent_if_small(dropped.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").select(*columns)
 
 
 STAGES = [
