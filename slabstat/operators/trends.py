@@ -81,6 +81,7 @@ def _monday(day: str) -> Column:
 def interest_price_lead(interest: DataFrame, snapshots: DataFrame, max_lag: int = 4, min_pairs: int = 3) -> DataFrame:
     """Correlation of a card's weekly search interest with its PSA 10 price some weeks later.
 
+    Interest is that of the latest capture, whose values share one scale.
     A high value at a lag above zero hints that interest runs ahead of the price.
     """
     searched = (
