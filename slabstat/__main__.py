@@ -16,9 +16,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from slabstat.plans import demand, ingest, landing, market, raw, trends
+from slabstat.plans import demand, ingest, landing, market, raw, trends, watched
 
-MODULES = (market, raw, demand, trends, landing, ingest)
+MODULES = (market, raw, demand, trends, watched, landing, ingest)
 
 
 def jobs() -> dict:

@@ -17,17 +17,18 @@ def _usable() -> Column:
     return F.coalesce(F.col("status") == 200, F.lit(False)) & landing.is_object_body(parsed, F.col("body"))
 
 
-def catalog_crawl_report(responses: DataFrame, watch_sets: DataFrame) -> DataFrame:
+def catalog_crawl_report(responses: DataFrame, watch_sets: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per catalog run and actively watched set: pages, cards and prices read, and what was bad.
 
-    ``complete`` tells whether the last page read was the set's last.
+    ``complete`` tells whether the last page read was the set's last.  ``pages``
+    are the cards of the used pages where a job has them at hand already.
     """
     sets = active(watch_sets).select(F.col("set_id").alias("request_key"))
     wanted = landing.landed(responses, "catalog").join(sets, "request_key", "left_semi")
     card = F.col("card")
     has_id = first_nonempty(text_at(card, "$.id")).isNotNull()
     read = (
-        as_variant(landing.catalog_pages(wanted))
+        as_variant(landing.catalog_pages(wanted) if pages is None else pages)
         .groupBy("run_id", "request_key")
         .agg(
             F.count_distinct("page").alias("pages"),

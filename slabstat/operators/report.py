@@ -1,9 +1,9 @@
 """Per-run ingest reports: items stored, items failed, items with grades, run failure.
 
 Every report has the columns feed, run_id, items, stored, failed,
-with_grades, bad_responses and run_failed.  A run fails when nothing was
-stored (the catalog crawl: when every requested set failed or none was
-requested).
+with_grades, bad_cards (skipped for want of an id), bad_responses and
+run_failed.  A run fails when nothing was stored (the catalog crawl: when
+every requested set failed).
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabstat.operators import crawls
 from slabstat.operators.flatten import as_variant, graded_id, unique_movers
-from slabstat.operators.ingest import catalog_batch, mover_records
+from slabstat.operators.ingest import mover_records
 from slabstat.sources import landing
 from slabstat.sources.watchlists import active, watch_lookup_keys
 
-REPORT_COLUMNS = ["feed", "run_id", "items", "stored", "failed", "with_grades", "bad_responses", "run_failed"]
+COUNTS = ["items", "stored", "failed", "with_grades", "bad_cards", "bad_responses"]
+REPORT_COLUMNS = ["feed", "run_id", *COUNTS, "run_failed"]
 
 
 def _n(cond: Column) -> Column:
@@ -37,15 +39,14 @@ def _bad_responses(responses: DataFrame, feed: str) -> DataFrame:
     return per_seq.groupBy("run_id").agg(_n(F.col("_bad")).alias("bad_responses"))
 
 
-def _finish(feed: str, per_run: DataFrame, bad: DataFrame, failed_rule: Column | None = None) -> DataFrame:
-    out = per_run.join(bad, "run_id", "full_outer").fillna(0, ["items", "stored", "failed", "with_grades", "bad_responses"])
-    rule = failed_rule if failed_rule is not None else (F.col("stored") == 0)
-    return out.select(
-        F.lit(feed).alias("feed"),
-        "run_id",
-        *[F.col(c).cast("bigint").alias(c) for c in ["items", "stored", "failed", "with_grades", "bad_responses"]],
-        rule.alias("run_failed"),
-    )
+def _as_report(feed: str, per_run: DataFrame, run_failed: Column) -> DataFrame:
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS]
+    return per_run.select("run_id", *counts).select(F.lit(feed).alias("feed"), "run_id", *COUNTS, run_failed.alias("run_failed"))
+
+
+def _finish(feed: str, per_run: DataFrame, bad: DataFrame) -> DataFrame:
+    """The report of a feed whose items are stored one by one: its run failed when none was."""
+    return _as_report(feed, per_run.join(bad, "run_id", "full_outer"), F.col("stored") == 0)
 
 
 def _has_grades(card: Column) -> Column:
@@ -54,28 +55,17 @@ def _has_grades(card: Column) -> Column:
     return F.coalesce(F.size(objects) > 0, F.lit(False))
 
 
-def catalog_report(responses: DataFrame, watch_sets: DataFrame, pages: DataFrame) -> DataFrame:
-    sets = active(watch_sets).select(F.col("set_id").alias("request_key")).distinct()
-    requested = landing.landed(responses, "catalog").join(sets, "request_key", "left_semi").select("run_id", "request_key").distinct()
-    c = as_variant(pages).select("run_id", "request_key", "card")
-    card_id = F.nullif(F.try_variant_get(F.col("card"), "$.id", "string"), F.lit(""))
-    prices = F.try_variant_get(F.col("card"), "$.tcgplayer.prices", "map<string,variant>")
-    per_set = c.groupBy("run_id", "request_key").agg(
-        _n(card_id.isNotNull()).alias("_stored"),
-        _n(card_id.isNotNull() & (F.coalesce(F.size(prices), F.lit(0)) > 0)).alias("_priced"),
-        _n(card_id.isNull()).alias("_no_id"),
-    )
-    per_run = (
-        requested.join(per_set, ["run_id", "request_key"], "left")
-        .groupBy("run_id")
-        .agg(
-            F.count(F.lit(1)).alias("items"),
-            F.coalesce(F.sum("_stored"), F.lit(0)).alias("stored"),
-            _n(F.coalesce(F.col("_stored"), F.lit(0)) == 0).alias("failed"),
-            F.coalesce(F.sum("_priced"), F.lit(0)).alias("with_grades"),
-        )
+def catalog_report(responses: DataFrame, watch_sets: DataFrame) -> DataFrame:
+    """Items are watched sets, of which those without any card failed.  Raw cards have no grades."""
+    per_run = crawls.catalog_crawl_report(responses, watch_sets).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("cards").alias("stored"),
+        _n(F.col("cards") == 0).alias("failed"),
+        F.lit(0).alias("with_grades"),
+        F.sum("bad_cards").alias("bad_cards"),
+        F.sum("bad_responses").alias("bad_responses"),
     )
-    return _finish("catalog", per_run, _bad_responses(responses, "catalog"), F.col("failed") == F.col("items"))
+    return _as_report("catalog", per_run, F.col("failed") == F.col("items"))
 
 
 def set_report(responses: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -87,6 +77,7 @@ def set_report(responses: DataFrame, records: DataFrame | None = None) -> DataFr
         F.count_distinct("request_key").alias("items"),
         _n(has_id).alias("stored"),
         _n(~has_id).alias("failed"),
+        _n(~has_id).alias("bad_cards"),
         _n(has_id & _has_grades(card)).alias("with_grades"),
     )
     return _finish("sets", per_run, _bad_responses(responses, "sets"))
@@ -101,7 +92,7 @@ def watch_report(responses: DataFrame, watch_cards: DataFrame, records: DataFram
         records = landing.lookup_results(wanted, feeds=("watch",), first_only=True, as_text=False)
     hits = as_variant(records)
     hits = hits.select("run_id", "request_key", graded_id(F.col("card")).isNotNull().alias("_id"), _has_grades(F.col("card")).alias("_g"))
-    per_key = hits.groupBy("run_id", "request_key").agg(F.bool_or("_id").alias("_hit"), F.bool_or(F.col("_id") & F.col("_g")).alias("_graded"))
+    per_key = hits.groupBy("run_id", "request_key").agg(F.bool_or("_id").alias("_hit"), F.bool_or(F.col("_id") & F.col("_g")).alias("_graded"), _n(~F.col("_id")).alias("_no_id"))
     per_run = (
         requested.join(per_key, ["run_id", "request_key"], "left")
         .groupBy("run_id")
@@ -110,6 +101,7 @@ def watch_report(responses: DataFrame, watch_cards: DataFrame, records: DataFram
             _n(F.coalesce(F.col("_hit"), F.lit(False))).alias("stored"),
             _n(~F.coalesce(F.col("_hit"), F.lit(False))).alias("failed"),
             _n(F.coalesce(F.col("_graded"), F.lit(False))).alias("with_grades"),
+            F.sum("_no_id").alias("bad_cards"),
         )
     )
     return _finish("watch", per_run, _bad_responses(wanted, "watch"))
@@ -126,6 +118,7 @@ def search_report(responses: DataFrame, records: DataFrame | None = None) -> Dat
         F.count_distinct("seq").alias("items"),
         _n(has_id).alias("stored"),
         _n(~has_id).alias("failed"),
+        _n(~has_id).alias("bad_cards"),
         _n(has_id & _has_grades(card)).alias("with_grades"),
     )
     return _finish("search", per_run, _bad_responses(responses, "search"))
@@ -142,6 +135,7 @@ def mover_report(responses: DataFrame, enriched: DataFrame) -> DataFrame:
             _n(F.coalesce(F.col("_ok"), F.lit(False))).alias("stored"),
             _n(F.col("_ok").isNull()).alias("failed"),
             _n(F.coalesce(F.col("_g"), F.lit(False))).alias("with_grades"),
+            F.lit(0).alias("bad_cards"),
         )
     )
     return _finish("movers", per_run, _bad_responses(responses, "movers"))
@@ -176,37 +170,37 @@ def term_report(responses: DataFrame, watch_terms: DataFrame) -> DataFrame:
         _n(F.col("_returned")).alias("stored"),
         _n(~F.col("_returned")).alias("failed"),
         F.lit(0).alias("with_grades"),
+        F.lit(0).alias("bad_cards"),
     )
     return _finish("interest", per_run, _bad_responses(wanted, "interest"))
 
 
 def card_interest_report(responses: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per run: planned terms with points stored, and failed request batches."""
-    per_term = _series_returned(responses).join(
-        F.broadcast(plan.select(F.col("search_term").alias("term"))), "term", "left_semi"
-    )
-    per_batch = per_term.groupBy("run_id", "seq").agg(F.bool_or("_returned").alias("_any"), F.count(F.lit(1)).alias("_terms"))
-    per_run = per_batch.groupBy("run_id").agg(
-        F.sum("_terms").alias("items"),
-        F.lit(0).alias("stored"),
-        _n(~F.col("_any")).alias("failed"),
+    """Items are planned terms, of which those without data failed; a bad response is a failed batch of terms."""
+    runs = crawls.interest_run_report(responses, plan).select(
+        "run_id",
+        F.col("terms").alias("items"),
+        F.col("terms_stored").alias("stored"),
+        (F.col("terms") - F.col("terms_stored")).alias("failed"),
         F.lit(0).alias("with_grades"),
+        F.lit(0).alias("bad_cards"),
+        F.col("failed_batches").alias("bad_responses"),
     )
-    stored = per_term.groupBy("run_id").agg(_n(F.col("_returned")).alias("_stored"))
-    per_run = per_run.drop("stored").join(stored, "run_id").withColumnRenamed("_stored", "stored")
-    bad = per_term.select("run_id").distinct().withColumn("bad_responses", F.lit(0))
-    return _finish("card_interest", per_run, bad)
+    return _as_report("card_interest", runs, F.col("stored") == 0)
 
 
-def run_report(responses: DataFrame, watch_sets: DataFrame, watch_cards: DataFrame, watch_terms: DataFrame) -> DataFrame:
-    """All feeds' per-run reports from the landed responses and watchlists."""
+def run_report(
+    responses: DataFrame, watch_sets: DataFrame, watch_cards: DataFrame, watch_terms: DataFrame, plan: DataFrame
+) -> DataFrame:
+    """All feeds' per-run reports from the landed responses, the watchlists and the plan of search terms."""
     reports = [
-        catalog_report(responses, watch_sets, catalog_batch(responses, watch_sets)),
+        catalog_report(responses, watch_sets),
         set_report(responses),
         watch_report(responses, watch_cards),
         search_report(responses),
         mover_report(responses, mover_records(responses)),
         term_report(responses, watch_terms),
+        card_interest_report(responses, plan),
     ]
     out = reports[0]
     for r in reports[1:]:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabstat.operators import crawls
 from slabstat.operators import demand as d
 from slabstat.operators import graded as g
 from slabstat.operators import ingest as ing
@@ -122,7 +123,7 @@ def ingest_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     cards, prices = ing.catalog_rows(pages)
     merge_dimension(store, "catalog_cards", t.catalog_cards, cards, ing.upsert_catalog_cards)
     out = merge_snapshots(store, "variant_snapshots", t.variant_snapshots, prices, ing.upsert_variant_snapshots)
-    store.write_report(rep.catalog_report(t.responses, t.watch_sets, pages))
+    store.write_report(crawls.catalog_crawl_report(t.responses, t.watch_sets, pages))
     return out
 
 
@@ -193,14 +194,7 @@ def ingest_term_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_interest_rows(responses: DataFrame, plan: DataFrame) -> DataFrame:
     """Card-interest rows of requests whose terms all belong to the plan."""
-    requests = landing.landed(responses, "interest").filter(F.col("status") == 200).select("seq", "request_key")
-    per_term = requests.select("seq", F.explode(F.split("request_key", ",")).alias("search_term"))
-    # The plan holds at most one row per top seller: a bounded broadcast.
-    marked = per_term.join(F.broadcast(plan.select("search_term").withColumn("_p", F.lit(True))), "search_term", "left")
-    complete = marked.groupBy("seq").agg(F.bool_and(F.coalesce(F.col("_p"), F.lit(False))).alias("_all"))
-    keep = complete.filter("_all").select("seq")
-    points = landing.interest_long(responses, distinct=False).join(keep, "seq", "left_semi")
-    return d.interest_by_card(points, plan)
+    return d.interest_by_card(landing.interest_long(crawls.planned_requests(responses, plan), distinct=False), plan)
 
 
 def ingest_card_interest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +204,7 @@ def ingest_card_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = store.stage("plan", d.search_term_plan(g.top_sellers(t.grade_snapshots, t.graded_cards)))
     rows = card_interest_rows(t.responses, plan)
     out = merge_snapshots(store, "card_interest", t.card_interest, rows, ing.upsert_card_interest)
-    store.write_report(rep.card_interest_report(t.responses, plan))
+    store.write_report(crawls.interest_run_report(t.responses, plan))
     return out
 
 
@@ -239,6 +233,7 @@ def rebuild_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and run: items, stored, failed, with grades, bad responses, run failure."""
+    """Per feed and run: items, stored, failed, with grades, bad cards and responses, run failure."""
     t = Tables(spark, data_dir)
-    return rep.run_report(t.responses, t.watch_sets, t.watch_cards, t.watch_terms)
+    plan = d.search_term_plan(g.top_sellers(t.grade_snapshots, t.graded_cards))
+    return rep.run_report(t.responses, t.watch_sets, t.watch_cards, t.watch_terms, plan)

@@ -3,7 +3,8 @@ checkpoint directory.
 
 * Dimensions (``catalog_cards``, ``graded_cards``, ``term_interest``) are
   written as a new immutable version folder on every update; readers take the
-  newest version.
+  newest version.  Jobs that update a few cards at a time keep them in buckets
+  instead (see ``slabstat.buckets``).
 * Daily snapshots (``variant_snapshots``, ``grade_snapshots``,
   ``card_interest``) are partitioned by ``captured_on``; an update rewrites
   only the dates it touches (dynamic partition overwrite), after staging the
@@ -49,6 +50,7 @@ class Store:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._staged: list[str] = []
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str = "store") -> "Store":
@@ -61,6 +63,10 @@ class Store:
     def exists(self, table: str) -> bool:
         return bool(self._fs.exists(self._Path(self.path(table))))
 
+    def glob(self, pattern: str) -> list[str]:
+        """Full paths of the files and folders of this store that fit a pattern."""
+        return [str(status.getPath()) for status in self._fs.globStatus(self._Path(self.path(pattern))) or []]
+
     # -- dimensions -------------------------------------------------------
 
     def _versions(self, table: str) -> list[int]:
@@ -91,9 +97,15 @@ class Store:
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back (cuts lineage, survives lost executors)."""
         target = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._staged.append(target)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
+    def drop_staged(self) -> None:
+        """Delete the intermediate results that this object wrote, once nothing reads them any more."""
+        while self._staged:
+            self._fs.delete(self._Path(self._staged.pop()), True)
+
     def write_report(self, report: DataFrame) -> DataFrame:
         """Append a per-run ingest report."""
         report.write.mode("append").parquet(self.path("ingest_report"))
@@ -141,11 +153,8 @@ class Store:
 
     def rewrite_dates(self, table: str, rows: DataFrame, base: DataFrame | None = None) -> DataFrame:
         """Replace the capture dates present in ``rows`` and return the whole table."""
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.parquet(staging)
         (
-            self._by_date(staged)
+            self._by_date(self.stage(table, rows))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SNAPSHOT_PARTITION)

@@ -9,7 +9,10 @@ micro-batch is folded in by ``foreachBatch``:
 2. responses that are not usable are written to a quarantine folder under
    the batch id (overwritten on a retry, so never doubled);
 3. graded feeds (set pages, watch lookups, dashboard searches, market movers)
-   and the catalog feed are flattened and merged into the store.
+   and the catalog feed are flattened and merged into the store: only the
+   buckets of cards and the capture dates that the micro-batch touches are
+   rewritten;
+4. what the micro-batch staged is deleted.
 
 Every stored row remembers the ``seq`` of the response that wrote it, and a
 batch row replaces a stored row only when its ``seq`` is not older.  Folding
@@ -27,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slabstat.buckets import BucketedTable
 from slabstat.operators import ingest as ing
 from slabstat.operators.upsert import touched_dates
 from slabstat.sources import landing
@@ -35,6 +39,7 @@ from slabstat.store import Store
 
 GRADED_FEEDS = ("sets", "watch", "search", "movers")
 CATALOG_FEEDS = ("catalog",)
+CARD_TABLES = ("graded_cards", "catalog_cards")
 ORDER = "_seq"
 FIRST = "_first_seq"
 
@@ -94,23 +99,31 @@ class CaptureStream:
         self.watch_cards = watch_cards
         self.feeds = tuple(feeds)
         self.bases = {}
+        self.cards = {name: BucketedTable(store, name, KEYS[name][0]) for name in CARD_TABLES}
         for table, df in seeds.items():
             unversioned = df.select(*_columns(table), F.lit(None).cast("bigint").alias(ORDER))
-            if table in ("graded_cards", "catalog_cards"):
-                if store.read_dimension(table) is None:
-                    store.write_dimension(table, unversioned.withColumn(FIRST, F.lit(None).cast("bigint")))
+            if table in CARD_TABLES:
+                self.cards[table].load(unversioned.withColumn(FIRST, F.lit(None).cast("bigint")))
             else:
                 # Snapshot history stays where it is; the store only holds rewritten dates.
                 self.bases[table] = unversioned
 
     # -- table merges -----------------------------------------------------
 
-    def _merge_dimension(
+    def _merge_cards(
         self, table: str, rows: DataFrame, update_cols: Sequence[str], first_cols: Sequence[str] = ()
     ) -> None:
-        current = self.store.read_dimension(table)
-        merged = guarded_merge(current, rows, KEYS[table], update_cols, first_cols)
-        self.store.write_dimension(table, merged)
+        """Merge a micro-batch into the buckets of its cards."""
+        cards = self.cards[table]
+        rows = self.store.stage(f"{table}-batch", rows)
+        current = cards.read(cards.touched(rows))
+        if current is None:
+            current = self.spark.createDataFrame([], self._card_schema(table))
+        cards.replace(guarded_merge(current, rows, KEYS[table], update_cols, first_cols))
+
+    @staticmethod
+    def _card_schema(table: str) -> T.StructType:
+        return T.StructType([*SCHEMAS[table].fields, T.StructField(ORDER, T.LongType()), T.StructField(FIRST, T.LongType())])
 
     def _merge_snapshots(self, table: str, rows: DataFrame, update_cols: Sequence[str]) -> None:
         base = self.bases.get(table)
@@ -137,6 +150,7 @@ class CaptureStream:
             self._fold_graded(staged)
         if "catalog" in self.feeds:
             self._fold_catalog(staged)
+        self.store.drop_staged()
 
     def _fold_graded(self, batch: DataFrame) -> None:
         feeds = tuple(f for f in GRADED_FEEDS if f in self.feeds)
@@ -147,7 +161,7 @@ class CaptureStream:
             KEYS["grade_snapshots"],
             ["seq", "hit", "raw_grade"],
         )
-        self._merge_dimension("graded_cards", card_batch.withColumn(FIRST, F.col(ORDER)), ing.GRADED_UPDATED)
+        self._merge_cards("graded_cards", card_batch.withColumn(FIRST, F.col(ORDER)), ing.GRADED_UPDATED)
         self._merge_snapshots(
             "grade_snapshots", grade_batch.drop("hit", "raw_grade"), ing.GRADE_MEASURES
         )
@@ -162,7 +176,7 @@ class CaptureStream:
         card_batch = ing.reduce_catalog_rows(cards).join(
             cards.groupBy("card_id").agg(F.max("seq").alias(ORDER), F.min("seq").alias(FIRST)), "card_id"
         )
-        self._merge_dimension("catalog_cards", card_batch, ing.CATALOG_UPDATED, ing.CATALOG_KEPT)
+        self._merge_cards("catalog_cards", card_batch, ing.CATALOG_UPDATED, ing.CATALOG_KEPT)
         price_batch = ing.reduce_batch_keep_seq(
             prices.select("seq", *_columns("variant_snapshots")), KEYS["variant_snapshots"], ["seq"]
         )
@@ -185,6 +199,7 @@ class CaptureStream:
         query.awaitTermination()
 
     def table(self, name: str) -> DataFrame:
-        if name in ("graded_cards", "catalog_cards"):
-            return self.store.read_dimension(name).select(*_columns(name))
+        if name in CARD_TABLES:
+            cards = self.cards[name].read()
+            return self.spark.createDataFrame([], SCHEMAS[name]) if cards is None else cards.select(*_columns(name))
         return self.store.read_snapshots(name, self.bases.get(name)).select(*_columns(name))
