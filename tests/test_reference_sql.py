@@ -14,9 +14,6 @@ EXACT = {
     "latest_graded_prices": market.latest_graded_prices,
     "grade_labels": market.grade_labels,
     "budget_screen": market.budget_screen,
-    "buy_candidates": market.buy_candidates,
-    "target_buy_band": market.target_buy_band,
-    "candidate_digest": market.candidate_digest,
     "sales_by_name": market.sales_by_name,
     "capture_calendar": market.capture_calendar,
     "best_variant": raw.best_variant,
@@ -39,7 +36,6 @@ EXACT = {
     "response_validation": landing.response_validation,
     "budget_screen_priced": market.budget_screen_priced,
     "most_valuable_priced": raw.most_valuable_priced,
-    "buy_advice_sheet": market.buy_advice_sheet,
 }
 
 
