@@ -6,6 +6,7 @@ of characters between ASCII white space, with A-Z lower-cased.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +23,24 @@ class Words(NamedTuple):
     counts: np.ndarray  # words in each text
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of about ``limit`` bytes in one column, which bounds what work on a piece holds.
+
+    A piece goes over the limit by one row at most.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(piece)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """All words of a batch of texts and the number of the text that each is from."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words, text = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
     real = pc.not_equal(words, "")  # white space at either end leaves an empty word
     return words.filter(real), text[real.to_numpy(zero_copy_only=False)]
