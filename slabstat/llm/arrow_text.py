@@ -39,8 +39,9 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int
 
 def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """All words of a batch of texts and the number of the text that each is from."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    # Lower-casing comes first: after a cast, Arrow reads the wrong part of an array that was cut from another one.
+    texts = pc.ascii_lower(texts) if lower else texts
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     words, text = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
     real = pc.not_equal(words, "")  # white space at either end leaves an empty word
     return words.filter(real), text[real.to_numpy(zero_copy_only=False)]

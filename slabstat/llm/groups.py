@@ -21,12 +21,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(F.broadcast(hot), key).unionByName(rest.join(groups.filter(~is_hot), key))
 
 
-def sent_if_small(ids: DataFrame) -> DataFrame:
+def sent_if_small(ids: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Mark a table of ids to be sent to every executor where it has few rows; a larger one is joined by shuffle.
 
-    This spares shuffling the texts that it is joined with.
+    This spares shuffling the texts that it is joined with.  Where rows hold
+    lists, ``entries`` has a row for each of their elements.
     """
-    return F.broadcast(ids) if ids.count() <= MAX_SENT_ROWS else ids
+    return F.broadcast(ids) if (ids if entries is None else entries).count() <= MAX_SENT_ROWS else ids
 
 
 def connected(links: DataFrame, store: Store) -> DataFrame:

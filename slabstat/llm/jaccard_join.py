@@ -6,11 +6,13 @@ summed smaller coordinates of their points, and no more than that of the upper
 corner of a box and a point in it.  A tree of such boxes finds the few pairs that
 can be similar enough, and their sets decide.
 
-To spread the work, sets are first brought together in neighbourhoods.  Sets
-that differ in at most d n-grams, split into more than d parts by hash, agree in
-at least one whole part.  So parts that two sets share lead every similar pair to
-the same neighbourhood, and the trees of neighbourhoods are searched in
-parallel.  Copies are represented by one of them.
+One tree over everything would prune hardly anything but by size, so sets are
+first brought together in neighbourhoods.  Put the n-grams of all sets in one
+order: two sets that are similar enough share at least one of their first few.
+The order begins with n-grams of rare words, which few other documents share.
+Sets with such an n-gram in common, and of similar size, are neighbours, and the
+trees of neighbourhoods are searched in parallel.  Copies are represented by one
+of them.
 """
 
 from __future__ import annotations
@@ -24,86 +26,113 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabstat.llm.arrow_text import hash_ngrams, hash_words, mix_bits
+from slabstat.llm.arrow_text import Words, by_bytes, hash_ngrams, hash_words, mix_bits
 from slabstat.llm.groups import connected, join_groups, sent_if_small
 from slabstat.store import Store
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 
+# Words are counted by this many bits of their hash.  Counts only order n-grams, so clashes cost time, not links.
+WORD_BITS = 18
+CLASS_RATIO = 2
 COORDINATES = 64
-LEAF = 32
-# Sets of one neighbourhood that one search takes at most, on average.
+FANOUT = 8
+# Sets, and n-grams in them, that one search takes at most, on average.
 TILE = 512
-# Parts beyond the number of differences, so that two sets share one that is not empty.
-SPARE_PARTS = 4
-CLASS_RATIO = 1.5
+TILE_NGRAMS = 2_000_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text, ascending, and where each text's begin (one entry more than texts)."""
     hashes, text = hash_ngrams(hash_words(texts), n)
-    order = np.lexsort((hashes, text))
+    return _distinct(hashes, text, np.lexsort((hashes, text)), len(texts))
+
+
+def _distinct(hashes: np.ndarray, text: np.ndarray, order: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, text = hashes[order], text[order]
     fresh = np.ones(len(hashes), dtype=bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
     hashes, text = hashes[fresh], text[fresh]
-    return hashes, np.searchsorted(text, np.arange(len(texts) + 1))
+    return hashes, np.searchsorted(text, np.arange(texts + 1))
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (mix_bits(hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the words of each cell come in the texts of a task."""
+    counts = np.zeros(1 << WORD_BITS, dtype=np.int64)
+    for batch in by_bytes(batches):
+        counts += np.bincount(_cells(hash_words(batch.column("text")).hashes), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["cell", "n"])
+
+
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """Counts of all words in all texts by cell: an array of fixed size."""
+    counts = np.zeros(1 << WORD_BITS, dtype=np.int64)
+    for cell, n in docs.select("text").mapInArrow(_count_words, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        counts[cell] = n
+    return counts
+
 
+def _rarest_words(words: Words, n: int, counts: np.ndarray) -> np.ndarray:
+    """The count of the rarest word in each n-gram, in the order of ``hash_ngrams``."""
+    count = counts[_cells(words.hashes)]
+    if not len(count):
+        return count
+    end = np.cumsum(words.counts)[words.text]
+    at = np.arange(len(count))
+    rarest = count
+    for k in range(1, n):
+        rarest = np.where(at + k < end, np.minimum(rarest, count[np.minimum(at + k, len(count) - 1)]), rarest)
+    first = np.diff(words.text, prepend=-1) != 0
+    return rarest[(at + n <= end) | (first & (words.counts[words.text] < n))]
 
-def _part_keys(hashes: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of every set, and the set each is from.
 
-    Sets meet in classes of similar size, which fix the number of parts; a set
-    near the top of its class also joins the next one.
+def _keys(hashes: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that bring similar sets together, and the set each is from; n-grams come in the common order.
+
+    Of ``s`` n-grams two similar sets share at least ``percent``.  So if the first
+    of them to be shared came later than place ``s - percent * s``, too few would
+    be left.  A key holds one of these n-grams and the class of the set's size; a
+    set near the top of its class also joins the next one.
     """
     sizes = np.diff(cuts)
-    tops = np.floor(CLASS_RATIO ** np.arange(1, 80))
-    own = np.searchsorted(tops, sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    early = np.arange(len(hashes)) - cuts[owner] <= sizes[owner] - -(-sizes[owner] * percent // 100)
+    hashes, owner = hashes[early], owner[early]
+    tops = np.floor(float(CLASS_RATIO) ** np.arange(1, 63))
+    level = np.searchsorted(tops, sizes)
     reach = np.searchsorted(tops, sizes * 100 // percent)
     keys, owners = [], []
-    for step in range(int((reach - own).max(initial=0)) + 1):
-        level = own + step
-        differences = np.floor(tops[level] * (100 - percent) / percent).astype(np.int64)
-        joins = (level <= reach) & (differences > 0) & (sizes > 0)
-        parts = differences + SPARE_PARTS
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        used = joins[owner]
-        owner, values = owner[used], hashes[used]
-        if not len(values):
-            continue
-        part = ((values >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
-        first = np.ones(len(values), dtype=bool)  # a part is a run, as hashes ascend
-        first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
-        sums = np.add.reduceat(mix_bits(values), np.flatnonzero(first))
-        owner, part = owner[first], part[first]
-        place = part * np.uint64(128) + level[owner].astype(np.uint64)
-        keys.append(mix_bits(sums ^ mix_bits(place + np.uint64(1))))
-        owners.append(owner)
-        # Where enough parts are empty, two sets might share only empty ones; such sets all meet.
-        sparse = np.flatnonzero(joins & (parts - np.bincount(owner, minlength=len(sizes)) >= SPARE_PARTS))
-        keys.append(mix_bits(level[sparse].astype(np.uint64) + np.uint64(2**40)))
-        owners.append(sparse)
-    if not keys:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    for step in range(int((reach - level).max(initial=0)) + 1):
+        joins = (level + step <= reach)[owner]
+        keys.append(mix_bits(hashes[joins] ^ mix_bits((level + step + 1)[owner[joins]].astype(np.uint64))))
+        owners.append(owner[joins])
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes, cuts = ngram_sets(batch.column("text"), n)
+def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches):
+        words = hash_words(batch.column("text"))
+        hashes, text = hash_ngrams(words, n)
+        order = np.lexsort((hashes, _rarest_words(words, n, counts), text))
+        hashes, cuts = _distinct(hashes, text, order, batch.num_rows)
         sizes = np.diff(cuts)
         spread = np.concatenate([[np.uint64(0)], np.cumsum(mix_bits(hashes), dtype=np.uint64)])
         other = np.concatenate([[np.uint64(0)], np.cumsum(mix_bits(hashes ^ np.uint64(0x5BF03635)), dtype=np.uint64)])
-        marks = [np.char.mod("%d", sums[cuts[1:]] - sums[cuts[:-1]]) for sums in (spread, other)]
-        set_id = [f"{size}:{a}:{b}" for size, a, b in zip(sizes, *marks)]
-        keys, owners = _part_keys(hashes, cuts, percent)
-        order = np.argsort(owners, kind="stable")
-        offsets = np.searchsorted(owners[order], np.arange(len(sizes) + 1))
-        parts = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(keys[order].view(np.int64)))
+        sums, marks = (total[cuts[1:]] - total[cuts[:-1]] for total in (spread, other))
+        set_id = [f"{size}:{a}:{b}" for size, a, b in zip(sizes, sums, marks)]
+        keys, owners = _keys(hashes, cuts, percent)
+        by_owner = np.argsort(owners, kind="stable")
+        offsets = np.searchsorted(owners[by_owner], np.arange(len(sizes) + 1))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[by_owner].view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_id, pa.string()), parts.cast(pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_id", "parts"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_id, pa.string()), pa.array(sums.view(np.int64)), lists],
+            names=["doc_id", "n_shingles", "set_id", "mark", "keys"],
         )
 
 
@@ -116,35 +145,43 @@ class CountTree:
         group = (mix_bits(hashes) % np.uint64(COORDINATES)).astype(np.int64)
         points = np.bincount(owner * COORDINATES + group, minlength=len(sizes) * COORDINATES)
         points = points.reshape(len(sizes), COORDINATES).astype(np.int32)
-        # Neighbours in size, then in their coordinates, share a leaf.
+        # Neighbours in size, then in their coordinates, share a box.
         self.order = np.lexsort((*points.T[:4], sizes))
-        self.sizes, self.points = sizes[self.order], points[self.order]
-        self.starts = np.arange(0, len(sizes), LEAF)
         self.sets = [hashes[cuts[i] : cuts[i + 1]] for i in self.order]
-        self.corners = np.maximum.reduceat(self.points, self.starts) if len(sizes) else self.points
+        # Levels from the sets up: the upper corner of each box and the smallest size in it.
+        self.levels = [(points[self.order], sizes[self.order])]
+        while len(self.levels[-1][1]) > FANOUT:
+            corners, smallest = self.levels[-1]
+            starts = np.arange(0, len(smallest), FANOUT)
+            self.levels.append((np.maximum.reduceat(corners, starts), smallest[starts]))
+
+    def near(self, i: int, percent: int) -> np.ndarray:
+        """Sets after the ``i``-th in order that may share ``percent`` of the union with it, by their points."""
+        point, size = self.levels[0][0][i], int(self.levels[0][1][i])
+        boxes = np.arange(len(self.levels[-1][1]))
+        for level in range(len(self.levels) - 1, -1, -1):
+            corners, smallest = self.levels[level]
+            # Sets come in order of size, so no box before this set's own one is wanted, nor one of much larger sets.
+            boxes = boxes[(boxes >= i // FANOUT**level) & (smallest[boxes] * percent <= size * 100)]
+            shared = np.minimum(corners[boxes], point).sum(axis=1)
+            boxes = boxes[shared * (100 + percent) >= percent * (size + np.maximum(smallest[boxes], size))]
+            if level:
+                boxes = (boxes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                boxes = boxes[boxes < len(self.levels[level - 1][1])]
+        return boxes[boxes > i]
 
     def pairs(self, percent: int) -> Iterator[tuple[int, int]]:
         """Pairs of sets that share ``percent`` of their union, but for pairs already connected by earlier ones."""
-        root = np.arange(len(self.sizes))
-        for i in range(len(self.sizes)):
-            size, point = self.sizes[i], self.points[i]
-            # Sets come in order of size: those after this one up to the largest that can be similar.
-            last = np.searchsorted(self.sizes, size * 100 // percent, side="right")
-            if last <= i + 1 or not size:
+        root = np.arange(len(self.sets))
+        for i, own in enumerate(self.sets):
+            if not len(own):
                 continue
-            leaves = np.arange(i // LEAF, (last - 1) // LEAF + 1)
-            reach = np.minimum(self.corners[leaves], point).sum(axis=1)
-            leaves = leaves[reach * 100 >= percent * size]
-            near = (self.starts[leaves][:, None] + np.arange(LEAF)).ravel()
-            near = near[(near > i) & (near < last)]
-            near = near[root[near] != root[i]]
-            shared = np.minimum(self.points[near], point).sum(axis=1)
-            near = near[shared * 100 >= percent * (size + self.sizes[near] - shared)]
-            for j in near:
+            near = self.near(i, percent)
+            for j in near[root[near] != root[i]]:
                 if root[i] == root[j]:
                     continue
-                common = len(np.intersect1d(self.sets[i], self.sets[j], assume_unique=True))
-                if common * 100 >= percent * (size + self.sizes[j] - common):
+                common = len(np.intersect1d(own, self.sets[j], assume_unique=True))
+                if common * 100 >= percent * (len(own) + len(self.sets[j]) - common):
                     root[root == root[j]] = root[i]
                     yield int(self.order[i]), int(self.order[j])
 
@@ -176,25 +213,25 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     """
     store = Store.for_run(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    describe = partial(_describe, n=n, percent=percent, counts=word_counts(docs))
     described = store.stage(
-        "sets",
-        docs.mapInArrow(
-            partial(_describe, n=n, percent=percent), "doc_id long, n_shingles long, set_id string, parts array<long>"
-        ),
+        "sets", docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id string, mark long, keys array<long>")
     )
     with_words = described.filter("n_shingles > 0")
     copies = store.stage(
-        "copies", with_words.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
+        "copies",
+        with_words.groupBy("set_id", "mark", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")),
     )
-    firsts = with_words.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
-    parts = firsts.select("doc_id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).filter("b < top")
-    meetings = parts.join(shared, "part").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+    # Sets are known by their marks here, so that copies share everything and meet nobody.
+    keys = with_words.select("mark", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("mark").alias("b"), F.max("mark").alias("top")).filter("b < top")
+    meetings = keys.join(shared, "key").filter("mark > b").select(F.col("mark").alias("a"), "b").distinct()
     hoods = connected(meetings, store)
-    hoods = store.stage("hoods", hoods.unionByName(hoods.select(F.col("component").alias("id"), "component").distinct()))
+    hoods = hoods.unionByName(hoods.select(F.col("component").alias("id"), "component").distinct()).withColumnRenamed("id", "mark")
+    members = store.stage("members", copies.join(hoods, "mark").select(F.col("first_id").alias("id"), "component", "n_shingles"))
 
-    links = connected(_linked(docs, hoods, n, percent), store)
+    links = _all_links(docs, members.filter("id IS NOT NULL"), n, percent, store)
     of_copies = copies.join(links.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", "n_copies", F.coalesce("component", "first_id").alias("component_id")
     )
@@ -203,19 +240,54 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     return grouped.select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
-def _linked(docs: DataFrame, hoods: DataFrame, n: int, percent: int) -> DataFrame:
-    """Search every neighbourhood; a large one is dealt into tiles, and every two of its tiles are searched together."""
-    tiles = hoods.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    dealt = join_groups(hoods, tiles, "component", "tiles").select("id", "component", "tiles", tile.alias("tile"))
-    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
-    pair = lambda t: F.struct("component", F.least(t, F.col("tile")).alias("i"), F.greatest(t, F.col("tile")).alias("j"))
-    members = docs.join(sent_if_small(dealt), F.col("doc_id") == F.col("id")).dropDuplicates(["doc_id"])
-    searches = members.select("doc_id", "text", F.explode(F.transform(others, pair)).alias("place")).select(
-        "doc_id", "text", F.concat_ws("/", "place.component", "place.i", "place.j").alias("search")
+def _all_links(docs: DataFrame, members: DataFrame, n: int, percent: int, store: Store) -> DataFrame:
+    """The group of every document with near copies, by id.
+
+    A large neighbourhood is dealt into tiles.  Its first and last document join
+    each of them, and nearly always connect what belongs together.  Only where a
+    neighbourhood stays in several parts is every pair of its tiles searched.
+    """
+    size = F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_NGRAMS)
+    hoods = members.groupBy("component").agg(
+        F.ceil(size).cast("int").alias("tiles"), F.count("*").alias("n_members"), F.min("id").alias("low"), F.max("id").alias("high")
+    )
+    hoods = store.stage("hoods", hoods)
+    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("i")
+    dealt = store.stage(
+        "dealt", join_groups(members.select("id", "component"), hoods, "component", "n_members").select("id", "component", "tiles", tile)
     )
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("i")
+    shown = hoods.filter("tiles > 1").select(F.explode(F.array("low", "high")).alias("id"), "component", "tiles").select("id", "component", every_tile)
+    places = dealt.select("id", "component", "i").unionByName(shown).distinct().withColumn("j", F.col("i"))
+    first = store.stage("links", _searched(docs, places, n, percent))
+    found = connected(first, store)
+    if hoods.filter("tiles > 1").isEmpty():
+        return found
+
+    large = dealt.filter("tiles > 1").join(found.withColumnRenamed("component", "part"), "id", "left")
+    apart = (
+        large.groupBy("component")
+        .agg(F.min(F.coalesce("part", "id")).alias("one"), F.max(F.coalesce("part", "id")).alias("other"))
+        .filter("one < other")
+        .select("component")
+    )
+    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("i"))
+    pair = lambda t: F.struct(F.least(t, F.col("i")).alias("i"), F.greatest(t, F.col("i")).alias("j"))
+    places = (
+        dealt.join(apart, "component")
+        .select("id", "component", F.explode(F.transform(others, pair)).alias("pair"))
+        .select("id", "component", "pair.i", "pair.j")
+    )
+    return connected(first.unionByName(_searched(docs, places, n, percent)), store)
+
+
+def _searched(docs: DataFrame, places: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links among the documents of each search; ``places`` tells which documents (id) take part in which (component, i, j)."""
+    sent = places.groupBy("id").agg(F.collect_list(F.concat_ws("/", "component", "i", "j")).alias("searches"))
+    texts = docs.join(sent_if_small(sent, places), F.col("doc_id") == F.col("id")).dropDuplicates(["doc_id"])
     return (
-        searches.repartition("search")
+        texts.select("doc_id", "text", F.explode("searches").alias("search"))
+        .repartition("search")
         .sortWithinPartitions("search")
         .mapInArrow(partial(_search, n=n, percent=percent), "a long, b long")
     )
