@@ -6,13 +6,18 @@ summed smaller coordinates of their points, and no more than that of the upper
 corner of a box and a point in it.  A tree of such boxes finds the few pairs that
 can be similar enough, and their sets decide.
 
-One tree over everything would prune hardly anything but by size, so sets are
-first brought together in neighbourhoods.  Put the n-grams of all sets in one
-order: two sets that are similar enough share at least one of their first few.
-The order begins with n-grams of rare words, which few other documents share.
-Sets with such an n-gram in common, and of similar size, are neighbours, and the
-trees of neighbourhoods are searched in parallel.  Copies are represented by one
-of them.
+One tree over everything would prune hardly anything but by size, so sets first
+meet in small groups.  Put the n-grams of all sets in one order: two sets that are
+similar enough share at least one of their first few.  The order begins with
+n-grams of rare words, which few other documents share.  Sets of similar size
+with such an n-gram in common are a group.
+
+1. Every set is compared with one other set of its groups, the centre of a star.
+   This connects most near copies, however many there are.
+2. Groups that still hold several parts are searched by tree, and the pairs it
+   finds decide by their sets.
+
+Copies are represented by one of them throughout.
 """
 
 from __future__ import annotations
@@ -38,9 +43,8 @@ WORD_BITS = 18
 CLASS_RATIO = 2
 COORDINATES = 64
 FANOUT = 8
-# Sets, and n-grams in them, that one search takes at most, on average.
-TILE = 512
-TILE_NGRAMS = 2_000_000
+# Texts that one search takes at most, on average.
+TILE = 256
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,23 +135,32 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int, counts: n
         offsets = np.searchsorted(owners[by_owner], np.arange(len(sizes) + 1))
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[by_owner].view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_id, pa.string()), pa.array(sums.view(np.int64)), lists],
-            names=["doc_id", "n_shingles", "set_id", "mark", "keys"],
+            [
+                batch.column("doc_id"),
+                pa.array(sizes, pa.int64()),
+                pa.array(set_id, pa.string()),
+                pa.array(sums.view(np.int64)),
+                pa.FixedSizeListArray.from_arrays(count_points(hashes, cuts).ravel(), COORDINATES).cast(pa.list_(pa.int32())),
+                lists,
+            ],
+            names=["doc_id", "n_shingles", "set_id", "mark", "point", "keys"],
         )
 
 
+def count_points(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many n-grams every set has in each group."""
+    owner = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    group = (mix_bits(hashes) % np.uint64(COORDINATES)).astype(np.int64)
+    points = np.bincount(owner * COORDINATES + group, minlength=(len(cuts) - 1) * COORDINATES)
+    return points.reshape(-1, COORDINATES).astype(np.int32)
+
+
 class CountTree:
     """A packed R-tree of n-gram sets as points of group counts."""
 
-    def __init__(self, hashes: np.ndarray, cuts: np.ndarray):
-        sizes = np.diff(cuts)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        group = (mix_bits(hashes) % np.uint64(COORDINATES)).astype(np.int64)
-        points = np.bincount(owner * COORDINATES + group, minlength=len(sizes) * COORDINATES)
-        points = points.reshape(len(sizes), COORDINATES).astype(np.int32)
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
         # Neighbours in size, then in their coordinates, share a box.
         self.order = np.lexsort((*points.T[:4], sizes))
-        self.sets = [hashes[cuts[i] : cuts[i + 1]] for i in self.order]
         # Levels from the sets up: the upper corner of each box and the smallest size in it.
         self.levels = [(points[self.order], sizes[self.order])]
         while len(self.levels[-1][1]) > FANOUT:
@@ -170,36 +183,53 @@ class CountTree:
                 boxes = boxes[boxes < len(self.levels[level - 1][1])]
         return boxes[boxes > i]
 
-    def pairs(self, percent: int) -> Iterator[tuple[int, int]]:
-        """Pairs of sets that share ``percent`` of their union, but for pairs already connected by earlier ones."""
-        root = np.arange(len(self.sets))
-        for i, own in enumerate(self.sets):
-            if not len(own):
+
+def _links(hashes: np.ndarray, cuts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of sets that share ``percent`` of their union, but for pairs already connected by earlier ones."""
+    tree = CountTree(count_points(hashes, cuts), np.diff(cuts))
+    sets = [hashes[cuts[i] : cuts[i + 1]] for i in tree.order]
+    root = np.arange(len(sets))
+    for i, own in enumerate(sets):
+        near = tree.near(i, percent) if len(own) else tree.order[:0]
+        for j in near[root[near] != root[i]]:
+            if root[i] == root[j]:
                 continue
-            near = self.near(i, percent)
-            for j in near[root[near] != root[i]]:
-                if root[i] == root[j]:
-                    continue
-                common = len(np.intersect1d(own, self.sets[j], assume_unique=True))
-                if common * 100 >= percent * (len(own) + len(self.sets[j]) - common):
-                    root[root == root[j]] = root[i]
-                    yield int(self.order[i]), int(self.order[j])
+            common = len(np.intersect1d(own, sets[j], assume_unique=True))
+            if common * 100 >= percent * (len(own) + len(sets[j]) - common):
+                root[root == root[j]] = root[i]
+                yield int(tree.order[i]), int(tree.order[j])
+
+
+def _runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """Rows with the same key, which follow one another."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, run in groupby(rows, key=lambda row: row[key]):
+        yield list(run)
+
+
+def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    columns = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b"])
 
 
 def _search(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within each search; the rows of a search follow one another."""
+    """Links among the texts of each search."""
+    for rows in _runs_of(batches, "search"):
+        hashes, cuts = ngram_sets(pa.array([row["text"] for row in rows], pa.large_string()), n)
+        yield _pair_batch([(rows[i]["doc_id"], rows[j]["doc_id"]) for i, j in _links(hashes, cuts, percent)])
 
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(batch.column("search").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text"))
 
-    for _, members in groupby(rows(), key=lambda row: row[0]):
-        _, ids, texts = zip(*members)
-        hashes, cuts = ngram_sets(pa.array([t.as_py() for t in texts], pa.large_string()), n)
-        links = [(ids[i], ids[j]) for i, j in CountTree(hashes, cuts).pairs(percent)]
-        if links:
-            a, b = zip(*links)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of each group that may be similar by their points, but for pairs that are already connected."""
+    for rows in _runs_of(batches, "key"):
+        tree = CountTree(np.array([row["point"] for row in rows], dtype=np.int32), np.array([row["n_shingles"] for row in rows]))
+        ids, parts = (np.array([rows[i][column] for i in tree.order]) for column in ("id", "part"))
+        pairs = []
+        for i in range(len(rows)):
+            near = tree.near(i, percent)
+            pairs += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in near[parts[near] != parts[i]]]
+        if pairs:
+            yield _pair_batch(pairs)
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -214,24 +244,25 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     store = Store.for_run(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     describe = partial(_describe, n=n, percent=percent, counts=word_counts(docs))
-    described = store.stage(
-        "sets", docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id string, mark long, keys array<long>")
-    )
+    schema = "doc_id long, n_shingles long, set_id string, mark long, point array<int>, keys array<long>"
+    described = store.stage("sets", docs.mapInArrow(describe, schema))
     with_words = described.filter("n_shingles > 0")
     copies = store.stage(
         "copies",
-        with_words.groupBy("set_id", "mark", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")),
+        with_words.groupBy("set_id", "mark", "n_shingles", "point").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")),
     )
+    sets = copies.filter("first_id IS NOT NULL").select(F.col("first_id").alias("id"), "mark", "n_shingles", "point")
 
     # Sets are known by their marks here, so that copies share everything and meet nobody.
     keys = with_words.select("mark", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("mark").alias("b"), F.max("mark").alias("top")).filter("b < top")
-    meetings = keys.join(shared, "key").filter("mark > b").select(F.col("mark").alias("a"), "b").distinct()
-    hoods = connected(meetings, store)
-    hoods = hoods.unionByName(hoods.select(F.col("component").alias("id"), "component").distinct()).withColumnRenamed("id", "mark")
-    members = store.stage("members", copies.join(hoods, "mark").select(F.col("first_id").alias("id"), "component", "n_shingles"))
+    shared = keys.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("top")).filter("low < top")
+    met = store.stage("met", keys.join(shared, "key").select("key", "mark", "low").distinct())
+
+    stars = store.stage("stars", _stars(met, sets, percent))
+    first = store.stage("links", _searched(docs, stars, n, percent))
+    pairs = store.stage("pairs", _left_over(met, sets, connected(first, store), percent))
+    links = connected(first.unionByName(_searched(docs, pairs, n, percent)), store)
 
-    links = _all_links(docs, members.filter("id IS NOT NULL"), n, percent, store)
     of_copies = copies.join(links.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", "n_copies", F.coalesce("component", "first_id").alias("component_id")
     )
@@ -240,50 +271,41 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     return grouped.select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
-def _all_links(docs: DataFrame, members: DataFrame, n: int, percent: int, store: Store) -> DataFrame:
-    """The group of every document with near copies, by id.
+def _stars(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each set one set of its groups that may be similar: a, b.  Sets of a group are compared with its first one only."""
+    ends = met.filter("mark > low").select("mark", "low").distinct()
+    a = sets.select(F.col("id").alias("a"), "mark", F.col("n_shingles").alias("n_a"), F.col("point").alias("p_a"))
+    b = sets.select(F.col("id").alias("b"), F.col("mark").alias("low"), F.col("n_shingles").alias("n_b"), F.col("point").alias("p_b"))
+    common = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    alike = common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
+    return ends.join(a, "mark").join(b, "low").filter(alike).groupBy("a").agg(F.min_by("b", "low").alias("b"))
 
-    A large neighbourhood is dealt into tiles.  Its first and last document join
-    each of them, and nearly always connect what belongs together.  Only where a
-    neighbourhood stays in several parts is every pair of its tiles searched.
-    """
-    size = F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_NGRAMS)
-    hoods = members.groupBy("component").agg(
-        F.ceil(size).cast("int").alias("tiles"), F.count("*").alias("n_members"), F.min("id").alias("low"), F.max("id").alias("high")
-    )
-    hoods = store.stage("hoods", hoods)
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("i")
-    dealt = store.stage(
-        "dealt", join_groups(members.select("id", "component"), hoods, "component", "n_members").select("id", "component", "tiles", tile)
-    )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("i")
-    shown = hoods.filter("tiles > 1").select(F.explode(F.array("low", "high")).alias("id"), "component", "tiles").select("id", "component", every_tile)
-    places = dealt.select("id", "component", "i").unionByName(shown).distinct().withColumn("j", F.col("i"))
-    first = store.stage("links", _searched(docs, places, n, percent))
-    found = connected(first, store)
-    if hoods.filter("tiles > 1").isEmpty():
-        return found
-
-    large = dealt.filter("tiles > 1").join(found.withColumnRenamed("component", "part"), "id", "left")
-    apart = (
-        large.groupBy("component")
-        .agg(F.min(F.coalesce("part", "id")).alias("one"), F.max(F.coalesce("part", "id")).alias("other"))
-        .filter("one < other")
-        .select("component")
-    )
-    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("i"))
-    pair = lambda t: F.struct(F.least(t, F.col("i")).alias("i"), F.greatest(t, F.col("i")).alias("j"))
-    places = (
-        dealt.join(apart, "component")
-        .select("id", "component", F.explode(F.transform(others, pair)).alias("pair"))
-        .select("id", "component", "pair.i", "pair.j")
+
+def _left_over(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar in groups whose sets are not all connected yet: a, b."""
+    parts = sets.join(found, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    members = met.select("key", "mark").join(parts, "mark")
+    apart = members.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other")).filter("one < other")
+    return (
+        members.join(apart.select("key"), "key")
+        .select("key", "id", "part", "n_shingles", "point")
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(partial(_candidates, percent=percent), "a long, b long")
+        .distinct()
     )
-    return connected(first.unionByName(_searched(docs, places, n, percent)), store)
 
 
-def _searched(docs: DataFrame, places: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links among the documents of each search; ``places`` tells which documents (id) take part in which (component, i, j)."""
-    sent = places.groupBy("id").agg(F.collect_list(F.concat_ws("/", "component", "i", "j")).alias("searches"))
+def _searched(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links among the documents around each ``b`` of ``pairs (a, b)``; many are dealt into tiles, with ``b`` in all of them."""
+    around = pairs.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n_pairs"))
+    tile = F.pmod(F.xxhash64("a"), F.col("tiles")).cast("int")
+    places = (
+        join_groups(pairs, around, "b", "n_pairs")
+        .select(F.col("a").alias("id"), "b", tile.alias("tile"))
+        .unionByName(around.select(F.col("b").alias("id"), "b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")))
+    )
+    sent = places.groupBy("id").agg(F.collect_list(F.concat_ws("/", "b", "tile")).alias("searches"))
     texts = docs.join(sent_if_small(sent, places), F.col("doc_id") == F.col("id")).dropDuplicates(["doc_id"])
     return (
         texts.select("doc_id", "text", F.explode("searches").alias("search"))

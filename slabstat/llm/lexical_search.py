@@ -221,7 +221,12 @@ def _best_of_block(docs: DataFrame, block: Items, size: int, store: Store) -> Da
     search = partial(_search, items=block.terms, weights=weights, totals=(n_docs, n_terms), size=size)
     schema = "item long, doc_id long, score long"
     # The documents with most distinct terms have long vectors.  Their scores are a floor for what comes later.
-    first = counted.orderBy(F.size("terms").desc(), "doc_id").limit(BUCKET)
+    n_distinct, most = 0, len(block.vocabulary) + 1
+    for terms, n in counted.groupBy(F.size("terms").alias("terms")).count().orderBy(F.desc("terms")).toLocalIterator():
+        if n_distinct + n > BUCKET:
+            break
+        n_distinct, most = n_distinct + n, terms
+    first = counted.filter(F.size("terms") >= most).repartition(1)
     scores = first.mapInArrow(partial(search, least=[1] * len(block.ids)), schema)
     least = [1] * len(block.ids)
     for item, n, score in scores.groupBy("item").agg(F.count("*"), F.min("score")).collect():
