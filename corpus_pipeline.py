@@ -16,11 +16,9 @@ from slabstat.llm import exact_dedup, jaccard_join, mixing, piece_tokens, qualit
 from slabstat.llm.groups import sent_if_small
 from slabstat.store import Store
 
-ROW = "_row"
-
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that read like prose."""
+    """Documents that read like prose.  Null and empty texts do not; long texts are read whole."""
     return quality.keep_prose(docs)
 
 
@@ -30,8 +28,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Rows are decided one by one, so rows that share an id, or have none, stay
     for as long as their texts differ.
     """
-    rows = _numbered(docs)
-    return _without(rows, exact_dedup.deduplicate(_by_number(rows)).filter("NOT kept"), docs.columns)
+    rows, row = _numbered(docs)
+    return _without(rows, exact_dedup.deduplicate(_by_number(rows, row)).filter("NOT kept"), row)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,42 +37,49 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows are decided one by one, as in ``drop_copies``.  Texts without words have no near copies.
     """
-    rows = _numbered(docs)
-    return _without(rows, jaccard_join.near_duplicates(_by_number(rows)).filter("doc_id != component_id"), docs.columns)
+    rows, row = _numbered(docs)
+    return _without(rows, jaccard_join.near_duplicates(_by_number(rows, row)).filter("doc_id != component_id"), row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Rows as often as the target weights of their sources ask for, each decided by itself."""
-    rows = _numbered(docs)
-    copies = mixing.mix(_by_number(rows)).select(F.col("doc_id").alias(ROW), "copies")
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return rows.join(sent_if_small(copies), ROW).withColumn("copies", repeats).select(*docs.columns)
+    """Rows as often as the target weights of their sources ask for, each decided by itself.
+
+    Texts without words, null ones too, have nothing to supply and are left out.
+    """
+    rows, row = _numbered(docs)
+    copies = mixing.mix(_by_number(rows, row)).filter("copies > 0")
+    repeats = copies.select(F.col("doc_id").alias(row), F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias(f"{row}_copy"))
+    return rows.join(sent_if_small(repeats), row).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, by the model in the folder TOKENIZER_DIR."""
+    """Token ids of every document, by the model in the folder TOKENIZER_DIR.  Null and empty texts have none."""
     return piece_tokens.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], piece_tokens.MODEL_FILE))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number of their own in the column ``ROW``, in the order of doc_id.
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number of their own, in the order of doc_id, and the name of its column, which is a new one.
 
     That is the doc_id itself where every row has another one.  Otherwise the
     rows are sorted, numbered and written, so that each keeps its number
     however often they are read.  Rows of one id are spread over the tasks.
     """
+    row = "_row"
+    while any(name.lower().startswith(row) for name in docs.columns):
+        row = f"_{row}"
     if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs.withColumn(ROW, F.col("doc_id"))
-    in_order = docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_first(), ROW)
-    return Store.for_run(docs.sparkSession, "corpus-rows").stage("rows", in_order.withColumn(ROW, F.monotonically_increasing_id()))
+        return docs.withColumn(row, F.col("doc_id")), row
+    in_order = docs.withColumn(row, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_first(), row)
+    store = Store.for_run(docs.sparkSession, "corpus-rows")
+    return store.stage("rows", in_order.withColumn(row, F.monotonically_increasing_id())), row
 
 
-def _by_number(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+def _by_number(rows: DataFrame, row: str) -> DataFrame:
+    return rows.withColumn("doc_id", F.col(row)).drop(row)
 
 
-def _without(rows: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.join(sent_if_small(dropped.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").select(*columns)
+def _without(rows: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    return rows.join(sent_if_small(dropped.select(F.col("doc_id").alias(row))), row, "left_anti").drop(row)
 
 
 STAGES = [

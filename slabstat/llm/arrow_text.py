@@ -23,7 +23,7 @@ class Words(NamedTuple):
     counts: np.ndarray  # words in each text
 
 
-def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of about ``limit`` bytes in one column, which bounds what work on a piece holds.
 
     A piece goes over the limit by one row at most.

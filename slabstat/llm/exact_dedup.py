@@ -44,7 +44,8 @@ class DigestIndex:
         Texts are equal when they are the same after lower-casing A-Z; null
         counts as empty.  Of equal texts new to the index the largest
         ``doc_id`` stays (a null id ranks lowest); of a text already indexed
-        no row does.  Returns doc_id, keep_id (the document that stands for the
+        only the row that the index names does, so a batch that is added again,
+        after a failure for one, gets the same answer.  Returns doc_id, keep_id (the document that stands for the
         text), group_size (rows of this batch with the text), kept, text_sha256.
         Rows that repeat an id and its text share one decision.  An empty table
         gives an empty result; other columns are ignored.
@@ -55,14 +56,13 @@ class DigestIndex:
         groups = store.stage(
             "groups", batch.groupBy("digest").agg(F.max("doc_id").alias("newest_id"), F.count("*").alias("group_size"))
         )
-        known = self.read().withColumnRenamed("keep_id", "known_id")
+        known = self.read().select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("is_known"))
         decided = store.stage(
             "decided",
             groups.join(known, "digest", "left").select(
                 "digest",
                 "group_size",
-                F.coalesce("known_id", "newest_id").alias("keep_id"),
-                F.col("known_id").isNull().alias("is_new"),
+                F.when(F.col("is_known"), F.col("known_id")).otherwise(F.col("newest_id")).alias("keep_id"),
             ),
         )
         (
@@ -75,7 +75,7 @@ class DigestIndex:
             "doc_id",
             "keep_id",
             "group_size",
-            (F.col("is_new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.col("digest").alias("text_sha256"),
         )
 

@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabstat.llm.arrow_text import by_bytes
 from slabstat.store import Store
 
 BUCKETS = 512
@@ -38,19 +39,37 @@ MEASURES = {
     "unmarked": (0.97, 0.995),  # words without a comma or full stop after them
     "cells": (0.01, 0.15),  # words that are a vertical bar
 }
+# Scripts that put no spaces between words, and marks that other scripts have for ASCII ones.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+MARKS = {r"[。．।॥۔።။]": ". ", r"[，、；：،؛፣၊]": ", ", r"[！？؟]": "? "}
 _SYMBOLS = r"[#$%&*|<>{}\[\]\\^~=@]|[!?]{2}"
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Texts of any script written like those with spaces and ASCII marks, so that rules and model judge all alike.
+
+    Where words are not spaced, two Han characters or four other letters pass for one.
+    In scripts that have hardly any marks a space ends a phrase.
+    """
+    if not pc.any(pc.match_substring_regex(texts, rf"[{UNSPACED}]|{'|'.join(MARKS)}")).as_py():
+        return texts
+    texts = pc.replace_substring_regex(texts, r"([\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)\s+", r"\1, ")
+    for marks, mark in MARKS.items():
+        texts = pc.replace_substring_regex(texts, marks, mark)
+    texts = pc.replace_substring_regex(texts, rf"(\p{{Han}}{{2}}|(?:[{UNSPACED}]\p{{M}}*){{4}})", r"\1 ")
+    return pc.replace_substring_regex(texts, r"\s+([.,?])", r"\1")
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """What a word looks like: its letters and digits by kind, runs as one, marks as they are."""
     shapes = pc.replace_substring_regex(words, r"\p{Lu}+", "A")
-    shapes = pc.replace_substring_regex(shapes, r"[\p{Ll}\p{Lo}]+", "a")
+    shapes = pc.replace_substring_regex(shapes, r"[\p{Ll}\p{Lo}][\p{Ll}\p{Lo}\p{M}]*", "a")
     return pd.util.hash_array(pc.replace_substring_regex(shapes, r"\p{N}+", "0").to_numpy(zero_copy_only=False), categorize=False)
 
 
 def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text its measures, and its hashed features: shares of word shapes, alone and in pairs."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    lists = pc.ascii_split_whitespace(_spaced(pc.fill_null(texts.cast(pa.large_string()), "")))
     words, text = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
     real = pc.not_equal(words, "")
     words, text = words.filter(real).dictionary_encode(), text[real.to_numpy(zero_copy_only=False)]
@@ -74,8 +93,8 @@ def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = _shapes(distinct)[codes]
     pairs = np.where(follows, np.roll(shapes, 1), np.uint64(1)) * np.uint64(31) + shapes + repeated.astype(np.uint64) * np.uint64(7919)
     features = np.zeros(len(texts) * BUCKETS, np.float32)
-    for hashed in (shapes, pairs):
-        features += np.bincount(text * BUCKETS + (hashed % np.uint64(BUCKETS)).astype(np.int64), minlength=len(features))
+    for hashed, counted in ((shapes, None), (pairs, follows)):
+        features += np.bincount(text * BUCKETS + (hashed % np.uint64(BUCKETS)).astype(np.int64), counted, len(features))
     return measures, features.reshape(-1, BUCKETS) / sizes[:, None]
 
 
@@ -113,11 +132,9 @@ class QualityModel:
         self.weights, self.offset = weights, offset
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is prose."""
-        scores = [np.zeros(0)]
-        for at in range(0, len(texts), 1000):
-            scores.append(describe(texts.slice(at, 1000))[1] @ self.weights + self.offset)
-        return 1 / (1 + np.exp(-np.concatenate(scores)))
+        """The probability that each text is prose; 0 for a text without words."""
+        features = describe(texts)[1]
+        return np.where(features.any(axis=1), 1 / (1 + np.exp(-(features @ self.weights + self.offset))), 0.0)
 
 
 def train(docs: DataFrame) -> QualityModel:
@@ -127,7 +144,7 @@ def train(docs: DataFrame) -> QualityModel:
     store = Store.for_run(docs.sparkSession, "quality")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
+        for batch in by_bytes(batches):
             measures, features = describe(batch.column("text"))
             sampled = batch.column("in_sample").to_pylist()
             chosen = pa.array([row if keep else None for row, keep in zip(features, sampled)], pa.list_(pa.float32()))
@@ -150,16 +167,16 @@ def train(docs: DataFrame) -> QualityModel:
 def score_quality(docs: DataFrame, model: QualityModel | None = None) -> DataFrame:
     """Judge every row of ``docs (doc_id, text)``: doc_id, quality (0 to 1), is_kept.
 
-    Trains a model on the same rows unless one is given.  Null texts count as
-    empty; texts without words are judged by the model's offset alone.  Other
-    columns are ignored, and an empty table gives an empty result.
+    Trains a model on the same rows unless one is given.  Null and empty texts,
+    like all without words, have quality 0 and are not kept.  Repeated rows are
+    judged alike.  Other columns are ignored, and an empty table gives an empty result.
     """
     model = model or train(docs)
     weights, offset = model.weights, model.offset
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = QualityModel(weights, offset)
-        for batch in batches:
+        for batch in by_bytes(batches):
             scores = scorer.score(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(scores >= KEEP_FROM)], ["doc_id", "quality", "is_kept"])
 
@@ -174,7 +191,7 @@ def keep_prose(docs: DataFrame, model: QualityModel | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = QualityModel(weights, offset)
-        for batch in batches:
+        for batch in by_bytes(batches):
             yield batch.filter(pa.array(scorer.score(batch.column("text")) >= KEEP_FROM))
 
     return docs.mapInArrow(run, docs.schema)

@@ -54,6 +54,8 @@ def test_digest_index_remembers_earlier_batches(spark):
     assert {i: r.kept for i, r in by_id(index.add(batch((1, "a"), (2, "b")))).items()} == {1: True, 2: True}
     later = by_id(index.add(batch((3, "A"), (4, "c"))))
     assert (later[3].kept, later[3].keep_id, later[4].kept) == (False, 1, True)
+    again = by_id(index.add(batch((3, "A"), (4, "c"))))  # as a job does that failed after this step
+    assert again == later
     assert index.read().count() == 3
 
 

@@ -41,3 +41,10 @@ def test_rows_of_one_id_are_mixed_one_by_one(spark):
     # A single source is to supply just its own words, so every row is taken once.
     rows = [(5, "a b"), (5, "c"), (None, "d e f"), (None, "g")]
     assert kept(spark, corpus_pipeline.mix_sources, rows) == sorted(rows, key=repr)
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = spark.createDataFrame([(5, LONG, "s", 7, 8), (5, OTHER, "s", 9, None)], SCHEMA + ", copies int, _row int")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns and sorted(map(tuple, out.collect())) == sorted(map(tuple, docs.collect()))

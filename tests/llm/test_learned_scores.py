@@ -28,6 +28,26 @@ def test_quality_agrees_with_labels_it_never_saw(labelled):
     assert all(kept[1]) and sum(kept[0]) < 0.1 * len(kept[0])
 
 
+# Plain sentences about a market day, written for this test.
+SCRIPTS = {
+    "Chinese": "早上，市场里很热闹。农民们带来了新鲜的蔬菜和水果，孩子们在摊位之间奔跑。中午时分，天气变得很热，大家都坐在树下休息。",
+    "Japanese": "朝の市場はとてもにぎやかです。農家の人たちは新鮮な野菜と果物を運び、子どもたちは店の間を走り回ります。昼になると、みんな木の下で休みます。",
+    "Hindi": "सुबह बाजार में बहुत भीड़ थी। किसान ताजी सब्जियां और फल लाए थे, और बच्चे दुकानों के बीच दौड़ रहे थे। दोपहर में सब लोग पेड़ के नीचे बैठ गए।",
+    "Thai": "ตอนเช้าตลาดคึกคักมาก ชาวนานำผักและผลไม้สดมาขาย เด็กๆวิ่งเล่นระหว่างร้านค้า พอถึงเที่ยงอากาศร้อนมาก ทุกคนจึงนั่งพักใต้ต้นไม้",
+    "Arabic": "كان السوق مزدحما في الصباح. جلب المزارعون الخضار والفواكه الطازجة، وركض الأطفال بين الأكشاك. وعند الظهر، جلس الجميع تحت الشجرة.",
+}
+
+
+def test_prose_of_every_script_is_kept(spark, labelled):
+    model = quality.train(labelled[0])
+    rows = [*SCRIPTS.values(), None, "", " \n", "买 买 买 买 买 买 买 买", "市场### 价格*** 水果$$$ 新鲜%%% 孩子### 天气*** 早上$$$"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    kept = {r.doc_id: (r.is_kept, round(r.quality, 3)) for r in quality.score_quality(table, model).collect()}
+    assert {name: kept[i][0] for i, name in enumerate(SCRIPTS)} == dict.fromkeys(SCRIPTS, True), kept
+    assert [kept[i] for i in (5, 6, 7)] == [(False, 0.0)] * 3
+    assert not kept[8][0] and not kept[9][0], kept
+
+
 def test_entropy_difference_ranks_held_out_documents(labelled):
     documents, labels = labelled
     target = labels.filter("quality = 1 AND doc_id % 2 = 0").select("doc_id")
