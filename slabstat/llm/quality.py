@@ -56,8 +56,10 @@ def _spaced(texts: pa.Array) -> pa.Array:
     texts = pc.replace_substring_regex(texts, r"([\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)\s+", r"\1, ")
     for marks, mark in MARKS.items():
         texts = pc.replace_substring_regex(texts, marks, mark)
-    texts = pc.replace_substring_regex(texts, rf"(\p{{Han}}{{2}}|(?:[{UNSPACED}]\p{{M}}*){{4}})", r"\1 ")
-    return pc.replace_substring_regex(texts, r"\s+([.,?])", r"\1")
+    texts = pc.replace_substring_regex(texts, rf"(\p{{Han}}{{2}}|(?:[{UNSPACED}]\p{{M}}*){{4}})", "\\1\x1f")
+    # What follows a word without a letter or digit stays with it.
+    texts = pc.replace_substring_regex(texts, r"\x1f+([^\p{L}\p{N}\s])", r"\1")
+    return pc.replace_substring(texts, "\x1f", " ")
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
