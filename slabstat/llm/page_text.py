@@ -216,11 +216,9 @@ def _extract(batches: Iterator[pa.RecordBatch], scores: Scores) -> Iterator[pa.R
 
 
 def learn_scores(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> Scores:
-    """Scores from at most ``labelled_pages`` pages with an ``article`` or ``main`` element, chosen by a hash."""
-    labelled = pages.select("html").filter(
-        F.col("html").rlike(r"(?i)<(article|main)[\s>]") & (F.length("html") <= LONGEST_LABELLED)
-    )
-    sample = labelled.orderBy(F.xxhash64("html"), "html").limit(labelled_pages)
+    """Scores from about ``labelled_pages`` pages with an ``article`` or ``main`` element, or all if fewer, chosen by a hash."""
+    labelled = pages.filter(F.col("html").rlike(r"(?i)<(article|main)[\s>]") & (F.length("html") <= LONGEST_LABELLED))
+    sample = labelled.filter(F.pmod(F.xxhash64(*labelled.columns), F.lit(max(1, labelled.count()))) < labelled_pages).select("html")
     schema = "place string, kind string, inside long, outside long"
     # Names of elements are few; of made-up ones only those on several pages are worth a score.
     counts = sample.mapInArrow(_count_places, schema).groupBy("place", "kind").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o"))
