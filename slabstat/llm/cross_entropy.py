@@ -25,7 +25,8 @@ from slabstat.store import Store
 
 ORDER = 5
 SMOOTHING = 0.1
-BLOCK_ROWS = 4_000
+# Texts of one block, in bytes, on average.
+BLOCK_BYTES = 8 << 20
 CHUNK_CHARS = 1_000_000
 
 
@@ -96,7 +97,7 @@ def entropy_difference(docs: DataFrame, target_ids: DataFrame, order: int = ORDE
     """
     store = Store.for_run(docs.sparkSession, "cross-entropy")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = max(1, docs.count() // BLOCK_ROWS)
+    blocks = max(1, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
     dealt = lambda rows: rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("long"))
 
     def counted(rows: DataFrame, name: str) -> DataFrame:

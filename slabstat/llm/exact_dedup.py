@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstat.llm.columns import lower_ascii, text_or_empty
@@ -38,40 +38,35 @@ class DigestIndex:
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, turns: int = 1) -> DataFrame:
         """Index the new texts of ``docs (doc_id, text)`` and decide for every row whether it stays.
 
+        Rows are indexed in ``turns`` of about equal size, those of the largest
+        ids first, so that a failure loses one turn at most.  The answers are
+        the same for any number of turns.
+
         Texts are equal when they are the same after lower-casing A-Z; null
         counts as empty.  Of equal texts new to the index the largest
         ``doc_id`` stays (a null id ranks lowest); of a text already indexed
         only the row that the index names does, so a batch that is added again,
         after a failure for one, gets the same answer.  Returns doc_id, keep_id (the document that stands for the
-        text), group_size (rows of this batch with the text), kept, text_sha256.
+        text), group_size (rows of ``docs`` with the text), kept, text_sha256.
         Rows that repeat an id and its text share one decision.  An empty table
         gives an empty result; other columns are ignored.
         """
         store = Store.for_run(self.spark, "exact-dedup")
         digest = F.sha2(lower_ascii(text_or_empty()).cast("binary"), 256)
-        batch = store.stage("digests", docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")))
+        rows = store.stage("digests", docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")))
         groups = store.stage(
-            "groups", batch.groupBy("digest").agg(F.max("doc_id").alias("newest_id"), F.count("*").alias("group_size"))
-        )
-        known = self.read().select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("is_known"))
-        decided = store.stage(
-            "decided",
-            groups.join(known, "digest", "left").select(
-                "digest",
-                "group_size",
-                F.when(F.col("is_known"), F.col("known_id")).otherwise(F.col("newest_id")).alias("keep_id"),
-            ),
-        )
-        (
-            groups.join(self.read(), "digest", "left_anti")
-            .select("digest", F.col("newest_id").alias("keep_id"))
-            .repartition(self.buckets, "digest")
-            .write.insertInto(self.table)
+            "groups",
+            rows.groupBy("digest", _turn(rows, turns).alias("turn")).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n_rows")),
         )
-        return join_groups(batch, decided, "digest", "group_size").select(
+        for turn in range(turns):
+            new = groups.filter(F.col("turn") == turn).join(self.read().hint("merge"), "digest", "left_anti")
+            new.select("digest", "keep_id").repartition(self.buckets, "digest").write.insertInto(self.table)
+        sizes = groups.groupBy("digest").agg(F.sum("n_rows").alias("group_size"))
+        decided = store.stage("decided", self.read().join(sizes, "digest"))
+        return join_groups(rows, decided, "digest", "group_size").select(
             "doc_id",
             "keep_id",
             "group_size",
@@ -80,12 +75,18 @@ class DigestIndex:
         )
 
 
-def deduplicate(docs: DataFrame) -> DataFrame:
+def _turn(rows: DataFrame, turns: int) -> Column:
+    """The turn of each row, from 0: larger ids come earlier, missing ones last."""
+    cuts = rows.approxQuantile("doc_id", [i / turns for i in range(1, turns)], 0.01) if turns > 1 else []
+    return sum((F.when(F.col("doc_id") >= cut, 0).otherwise(1) for cut in cuts), F.lit(0))
+
+
+def deduplicate(docs: DataFrame, turns: int = 1) -> DataFrame:
     """``DigestIndex.add`` with a new index of its own: duplicates within ``docs`` only."""
     spark = docs.sparkSession
-    return DigestIndex(spark, Store.for_run(spark, "digest-index").path("index")).add(docs)
+    return DigestIndex(spark, Store.for_run(spark, "digest-index").path("index")).add(docs, turns)
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the one that stays of all with the same text."""
-    return deduplicate(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """For every document, the one that stays of all with the same text; older ones are held against the index of newer ones."""
+    return deduplicate(spark.read.parquet(f"{data_dir}/documents.parquet"), turns=2)

@@ -8,6 +8,8 @@ are then exact.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from slabstat.llm.columns import bind, lower_ascii, text_or_empty, words
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
-# The id range is cut into at most this many parts to find each row's neighbour.
+# Rows are cut by id into about this many ranges at most to find each row's neighbour.
 MAX_RANGES = 100_000
 ROWS_PER_RANGE = 2_000
 
@@ -81,21 +83,33 @@ def containment(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     return F.when(F.size(a) == 0, 1.0).otherwise(F.least(F.lit(1.0), shared / distinct_shingles(a, k)))
 
 
+def _id_cuts(ids: DataFrame) -> list[int]:
+    """Ids that begin a new range, ascending: one in a fixed number of rows, so that ranges are even however ids lie."""
+    step = max(ROWS_PER_RANGE, ids.count() // MAX_RANGES)
+    place_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ids.filter("doc_id IS NOT NULL").orderBy("doc_id").withColumn("place", place_in_task)
+    return sorted({row["doc_id"] for row in numbered.filter(F.col("place") % step == 0).select("doc_id").collect()})
+
+
+def _cuts_up_to(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are not above a value, by halving steps; 0 for null."""
+    known = F.from_json(F.lit(json.dumps(cuts)), "array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(1, len(cuts).bit_length())))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Each document beside the text of the next smaller id, the smallest id beside the largest.
 
-    The id range is cut into even parts, and the first row of each part also
-    visits the part before it, so that texts are shuffled once and no task sees
-    more than its part.  Returns the rows, those of visitors marked
+    Rows are cut by id into ranges of even size, and the row of the largest id
+    in each also visits the range above it, so that texts are shuffled once and
+    no task sees more than its range.  Returns the rows, those of visitors marked
     ``is_visitor``, and the window in which they are ordered.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    ranges = max(1, min(MAX_RANGES, rows // ROWS_PER_RANGE))
-    width = max(1, -(-(high - low + 1) // ranges))
-    place = F.coalesce("doc_id", F.lit(low))
-    docs = docs.withColumn("range", F.floor((place.cast("decimal(20,0)") - low) / width).cast("int"))
+    cuts = _id_cuts(docs.select("doc_id"))
+    # The first cut is the smallest id; rows without an id come below it, in the same range.
+    docs = docs.withColumn("range", _cuts_up_to(F.col("doc_id"), cuts[1:]))
     heads = docs.groupBy("range").agg(F.max("doc_id").alias("head_id"))
     by_range = Window.orderBy("range")
     lowest = F.first("range").over(by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

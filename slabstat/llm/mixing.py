@@ -4,8 +4,8 @@ A source that is to supply r times its words takes every document floor(r)
 times, and one more copy of some.  Which ones is settled by pivotal rounding:
 two documents with fractional chances meet, words move at random from one to the
 other until one of them is decided, and the other goes on.  The total of the
-words never changes, so a source misses its target by less than one document; large
-documents meet first, which leaves a small one for the end.
+words never changes, so a source misses its target by half a document at most: the
+last one goes the way that is nearer.
 Groups of bounded size are rounded in parallel; what each leaves undecided meets
 in the next level of the tree.
 """
@@ -86,6 +86,15 @@ def _round_group(units: Column, seed: int) -> Column:
     return F.aggregate(F.slice(units, F.lit(2), F.size(units)), start, lambda acc, doc: _meet(acc, doc, seed))
 
 
+def _one_by_one(sizes: DataFrame) -> DataFrame:
+    """The rows of ``sizes`` with a number that tells equal ones apart, whatever the order in which they are read."""
+    block = 10_000  # bounds the lists that are written out, however often a row is repeated
+    counted = sizes.groupBy("source", "doc_id", "size").agg((F.count("*") - 1).alias("last"))
+    blocks = counted.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"), F.lit(block).cast("long"))))
+    turns = F.sequence(F.col("from"), F.least(F.col("last"), F.col("from") + (block - 1)))
+    return blocks.select("source", "doc_id", "size", F.explode(turns).alias("turn"))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """How often every document of ``docs (doc_id, text, source)`` is taken.
 
@@ -113,26 +122,24 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
     groups = max(1, n_docs // GROUP_SIZE)
     unit = F.struct("size", "doc_id")
     open_units = (
-        sizes.filter(F.col("size") > 0)
-        .groupBy("source", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)).alias("group"))
+        _one_by_one(sizes.filter(F.col("size") > 0))
+        .groupBy("source", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size", "turn"), F.lit(groups)).alias("group"))
         .agg(F.sort_array(F.collect_list(unit), asc=False).alias("units"))
         .join(shares, F.col("source").eqNullSafe(F.col("of_source")))
-        .select("source", F.transform("units", lambda u: _unit(u, F.col("repeats") - F.floor("repeats"))).alias("units"))
+        .select("source", "group", F.transform("units", lambda u: _unit(u, F.col("repeats") - F.floor("repeats"))).alias("units"))
     )
     decided = []
     while True:
-        level = store.stage("level", open_units.select("source", _round_group(F.col("units"), seed).alias("result")))
+        level = store.stage("level", open_units.select("source", "group", _round_group(F.col("units"), seed).alias("result")))
         decided.append(level.select("source", F.explode("result.decided").alias("unit")))
-        left = level.select("source", F.col("result.open").alias("unit"))
+        left = level.select("source", "group", F.col("result.open").alias("unit"))
         if groups == 1:
             break
         groups = max(1, groups // GROUP_SIZE)
-        open_units = left.groupBy(
-            "source", F.pmod(F.xxhash64(F.lit(seed + len(decided)), "unit.doc_id"), F.lit(groups)).alias("group")
-        ).agg(F.sort_array(F.collect_list("unit"), asc=False).alias("units"))
-    # The last document of each source is taken with the chance that it has left.
-    draw = F.pmod(F.xxhash64(F.lit(seed), "unit.doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    last = left.select("source", _unit(F.col("unit"), F.when(draw < F.col("unit.chance"), 1.0).otherwise(0.0)).alias("unit"))
+        open_units = left.groupBy("source", F.pmod("group", F.lit(groups)).alias("group")).agg(
+            F.sort_array(F.collect_list("unit"), asc=False).alias("units")
+        )
+    last = left.select("source", _unit(F.col("unit"), F.when(F.col("unit.chance") >= 0.5, 1.0).otherwise(0.0)).alias("unit"))
     for part in decided:
         last = last.unionByName(part)
     extra = last.select("source", "unit.doc_id", "unit.size", F.col("unit.chance").cast("long").alias("extra"))

@@ -33,16 +33,18 @@ STRICT = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]{1,64}+(?:\x20?[\[(]dot[\])]\x20?[A-Za-z]{2,10})?",
+    "email": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9.-]++(?:\x20?[\[(]dot[\])]\x20?[A-Za-z]{2,10})?",
     "phone": r"(?<![0-9A-Za-z.+(-])(?<!\+[0-9]{1,3}[\x20.-])(?:\([0-9]{2,4}\)\x20?|[0-9]{2,4}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{3,4}(?![.-]?[0-9A-Za-z])",
-    "secret": r"(?i)(?<![A-Za-z])(?:password|passwd|token|secret|api[_-]?key)[\x20]{0,2}[=:][\x20]{0,2}[\x22']?[A-Za-z0-9/+_-]{8,200}",
+    "secret": r"(?i)(?<![A-Za-z])(?:password|passwd|token|secret|api[_-]?key)[\x20]{0,2}[=:][\x20]{0,2}[\x22']?[A-Za-z0-9/+_-]{8,}+",
 }
+# Loose matches of this form are as good as no vote on it; all others are held against their kind.
+SPELLED = {"email": r"[\[(]dot[\])]", "phone": r"^\(", "secret": ""}
 # A text without the mark has no strict match of the kind.
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
 
 # Values known to be real for a kind, and those known not to be.
 KNOWN = {
-    "email": r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|it|nl|ch|at|be|ca|mx|br|jp|cn|in|au)$",
+    "email": r"(?i)(?:\.|[\[(]dot[\])]\x20?)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|it|nl|ch|at|be|ca|mx|br|jp|cn|in|au)$",
     "ip": r"^(?!0|10\.|127\.|169\.254\.|192\.168\.|2[2-5][0-9]\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|36|38|6011|65|62|35)",
     "phone": r"^\+?\(?(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
@@ -50,7 +52,7 @@ KNOWN = {
 }
 # Words that announce a kind, and words that announce some other number.
 CUES = {
-    "email": r"(?i)(?:e-?mail|contact|write|reach|correo|courriel|kontakt)\W*(?:\w+\W+){0,2}$",
+    "email": r"(?i)(?:\b(?:e-?)?mail|contact|write|reach|correo|courriel|kontakt)\W*(?:\w+\W+){0,2}$",
     "ip": r"(?i)(?:\bip|address|host|server|from|client)\W*(?:\w+\W+){0,2}$",
     "card": r"(?i)(?:card|visa|credit|debit|karte|carte|tarjeta|account)\W*(?:\w+\W+){0,2}$",
     "phone": r"(?i)(?:phone|tel|call|fax|mobile|cell|telefon|t[ée]l[ée]phone)\W*(?:\w+\W+){0,2}$",
@@ -79,7 +81,9 @@ def _is_valid(kind: str, value: Column) -> Column:
 def _span(kind: str, match: Column, is_strict: Column) -> Column:
     """A candidate with the labelers' votes and the traits that the classifier sees."""
     value = match["value"]
-    by_form = F.when(is_strict, YES).otherwise(NO if kind in STRICT else UNSURE)
+    by_form = F.when(is_strict, YES).otherwise(NO)
+    if kind in SPELLED:
+        by_form = F.when(~is_strict & F.regexp_like(value, F.lit(SPELLED[kind])), UNSURE).otherwise(by_form)
     by_list = F.when(F.regexp_like(value, F.lit(KNOWN[kind])), YES).otherwise(NO)
     by_context = F.when(F.regexp_like(match["before"], F.lit(CUES[kind])), YES)
     by_context = by_context.when(F.regexp_like(match["before"], F.lit(OTHER_NUMBERS)), NO).otherwise(UNSURE)
@@ -121,7 +125,7 @@ def trust_votes(patterns: list[tuple[int, tuple[int, ...], int]], rounds: int =
     """The probability that candidates are real, by kind and votes, from how often each pattern of votes occurs.
 
     Every labeler has its own rates of votes for real and for other candidates,
-    within each kind.  Starts from the majority of votes.
+    within each kind; one that abstains says nothing.  Starts from the majority of votes.
     """
     belief = {(kind, votes): min(0.95, max(0.05, 0.5 + sum(votes) / 4)) for kind, votes, _ in patterns}
     for _ in range(rounds):
@@ -134,9 +138,11 @@ def trust_votes(patterns: list[tuple[int, tuple[int, ...], int]], rounds: int =
                 total = sum(weight.values())
                 for votes in odds:
                     odds[votes] += sign * math.log(total + 1)
-                    for i, vote in enumerate(votes):
+                    for i, vote in ((i, vote) for i, vote in enumerate(votes) if vote != UNSURE):
                         same = sum(w for other, w in weight.items() if other[i] == vote)
-                        odds[votes] += sign * math.log((same + 0.5) / (total + 1.5))
+                        # A rare vote tells little, so that both rates lean to the common one.
+                        usual = sum(n for other, n in own if other[i] == vote) / sum(n for _, n in own)
+                        odds[votes] += sign * math.log((same + usual) / (total + 1))
             updated |= {(kind, votes): 1 / (1 + math.exp(-max(-30, min(30, value)))) for votes, value in odds.items()}
         belief = updated
     return belief
@@ -151,7 +157,7 @@ def _trait_weights(found: DataFrame) -> tuple[dict[str, float], dict[int, float]
     spans = found.select(F.explode("spans").alias("span")).select("span.*")
     patterns = [(r["kind"], tuple(r["votes"]), r["count"]) for r in spans.groupBy("kind", "votes").count().collect()]
     belief = trust_votes(patterns)
-    totals = {kind: [1.0, 1.0] for kind in range(len(KINDS))}
+    totals = {kind: [0.5, 0.5] for kind in range(len(KINDS))}
     for kind, votes, n in patterns:
         totals[kind][0] += n * belief[kind, votes]
         totals[kind][1] += n * (1 - belief[kind, votes])
@@ -159,11 +165,15 @@ def _trait_weights(found: DataFrame) -> tuple[dict[str, float], dict[int, float]
     counts = spans.select("kind", "votes", F.explode("traits").alias("trait")).groupBy("kind", "votes", "trait").count()
     kind_of = {}
     for row in counts.collect():
-        share, entry = belief[row["kind"], tuple(row["votes"])], real.setdefault(row["trait"], [0.5, 0.5])
+        share, entry = belief[row["kind"], tuple(row["votes"])], real.setdefault(row["trait"], [0.0, 0.0])
         entry[0] += row["count"] * share
         entry[1] += row["count"] * (1 - share)
         kind_of[row["trait"]] = row["kind"]
-    weights = {t: math.log(a / totals[kind_of[t]][0]) - math.log(b / totals[kind_of[t]][1]) for t, (a, b) in real.items()}
+    weights = {}
+    for trait, (a, b) in real.items():
+        n_real, n_other = totals[kind_of[trait]]
+        usual = (a + b) / (n_real + n_other)  # a rare trait tells little, so both rates lean to the common one
+        weights[trait] = math.log((a + usual) / (n_real + 1)) - math.log((b + usual) / (n_other + 1))
     return weights, {kind: math.log(a / b) for kind, (a, b) in totals.items()}
 
 
@@ -189,7 +199,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
-    """Counts of strict matches by kind, a digest of them, and all spans as text."""
+    """Counts of strict matches by kind, a digest of them, all spans as text, and their number."""
     name = F.array(*[F.lit(kind) for kind in KINDS])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["until"])), ",")
     strict = F.filter("spans", lambda s: s["is_strict"])
@@ -199,6 +209,7 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         *[count(i) for i in range(4)],
         F.sha2(listed(strict).cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -59,6 +59,12 @@ def test_digest_index_remembers_earlier_batches(spark):
     assert index.read().count() == 3
 
 
+def test_turns_do_not_change_what_stays(spark, docs):
+    odd = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(None, "word"), (None, "new")], "doc_id long, text string"))
+    at_once, in_turns = (sorted(map(tuple, exact_dedup.deduplicate(odd, turns).collect()), key=repr) for turns in (1, 3))
+    assert at_once == in_turns
+
+
 def test_line_dedup_drops_lines_of_many_documents(docs, texts):
     keys = lambda text: [line.strip(" \t\n\x0b\x0c\r") for line in lower(text).split("\n")]
     counts = Counter(key for text in texts for key in set(keys(text)) if key)
@@ -124,6 +130,13 @@ def test_mixing_meets_targets_with_whole_documents(spark, docs):
     assert all(r.taken == 0 for r in by_id(mixing.mix(docs)).values() if r.size == 0)
 
 
+def test_rows_that_share_an_id_are_mixed_in_many_groups(spark):
+    table = spark.range(6_000).selectExpr("7L AS doc_id", "repeat('w ', 5) AS text", "IF(id < 2000, 'a', 'b') AS source")
+    rows = mixing.mix(table).groupBy("source_size", "target").agg({"taken": "sum", "*": "count"}).collect()
+    assert sum(r["count(1)"] for r in rows) == 6_000 and len(rows) == 2
+    assert all(abs(r["sum(taken)"] - r.target) <= 2.5 for r in rows)
+
+
 def test_fingerprints_estimate_resemblance(docs, texts):
     got = by_id(fingerprint.fingerprint_report(docs))
     for i, row in got.items():
@@ -135,6 +148,17 @@ def test_fingerprints_estimate_resemblance(docs, texts):
     assert got[0].fingerprint == got[3].fingerprint == got[4].fingerprint and got[4].near_next == 1
 
 
+def test_neighbours_are_found_however_ids_lie(spark, monkeypatch):
+    monkeypatch.setattr(fingerprint, "ROWS_PER_RANGE", 7)
+    ids = [-5, *range(100, 160), 10**18, None]
+    table = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(3)
+    rows, _ = fingerprint.with_next_text(table)
+    found = rows.filter("NOT is_visitor").collect()
+    below = dict(zip(ids[1:-1], ids))
+    assert len(found) == len(ids) and max(Counter(r.range for r in found).values()) < 20
+    assert all(r.next_text == f"text {below[r.doc_id]}" for r in found if r.doc_id in below)
+
+
 def test_fingerprints_merge(spark):
     parts = spark.createDataFrame([("k", [1, 5, 9]), ("k", [2, 5, 7]), ("m", [3])], "key string, fingerprint array<long>")
     merged = {r.key: r.fingerprint for r in fingerprint.merge_parts(parts, "key", k=4).collect()}
@@ -162,3 +186,11 @@ def test_personal_data_spans(spark):
     assert got[1].spans.startswith("ip:0:7,ip:8:15") and got[1].n_ip == 2
     assert (got[2].n_card, got[2].base_sha256) == (1, sha("card:0:19"))
     assert got[3].base_sha256 == got[4].base_sha256 == sha("") and got[5].n_card == 0 and got[6].n_email == 1
+
+
+def test_personal_data_beyond_strict_patterns(spark):
+    # Made-up addresses, numbers and passwords.
+    common = [f"write to user{i}@mail.example.com, +1 375 555 {4000 + i}, token = 'a1b2c3d4e5f6{i}'" for i in range(50)]
+    rows = common + ["mail john.smith [at] example [dot] com", "call (555) 123-4567", "password: " + "a1B2" * 75, "mail " + "j" * 90 + " [at] example [dot] com"]
+    got = by_id(personal_data.personal_data_report(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [got[i].spans for i in range(50, 54)] == ["email:5:38", "phone:5:19", "secret:0:310", "email:5:118"]
