@@ -81,8 +81,17 @@ def with_prices_as_text(responses: DataFrame) -> DataFrame:
     return responses.withColumn("body", F.regexp_replace("body", number, '"$1":"$2"'))
 
 
+def last_key_wins(responses: DataFrame) -> DataFrame:
+    """Let the last of equal keys count in a JSON object; by default one such card spoils its whole response.
+
+    This is a setting of the session, which holds for all later parsing in it.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
 def landed(responses: DataFrame, *feeds: str) -> DataFrame:
-    return responses.filter(F.col("feed").isin(list(feeds)))
+    return last_key_wins(responses).filter(F.col("feed").isin(list(feeds)))
 
 
 def distinct_landings(df: DataFrame) -> DataFrame:
@@ -420,7 +429,7 @@ def response_validation(responses: DataFrame) -> DataFrame:
     Each landed row is classified where it is read; only (seq, verdict) and
     the short key columns are shuffled to count the identical copies.
     """
-    parsed = responses.select("seq", "feed", "request_key", "status", "body", parse(F.col("body"), CHECK_BODY).alias("_j"))
+    parsed = last_key_wins(responses).select("seq", "feed", "request_key", "status", "body", parse(F.col("body"), CHECK_BODY).alias("_j"))
     verdict = response_verdict(F.col("feed"), F.col("request_key"), F.col("status"), F.col("body"), F.col("_j"))
     rows = parsed.select("seq", "feed", "request_key", verdict.alias("verdict"))
     return rows.groupBy("seq").agg(

@@ -49,6 +49,13 @@ def test_blank_fields_of_graded_cards_are_null(spark):
     assert (row.tcgplayer_id, row.name, row.rarity, row.set_name) == ("7", None, None, "S")
 
 
+@pytest.mark.parametrize("as_text", [True, False])
+def test_a_repeated_key_spoils_no_other_card(spark, as_text):
+    body = '{"data": [{"tcgPlayerId": 7, "name": "old", "name": "new"}, {"tcgPlayerId": 8, "name": "other"}]}'
+    records = landing.lookup_results(landed(spark, "search", body), as_text=as_text)
+    assert {(r.tcgplayer_id, r.name) for r in flatten.graded_card_rows(records).collect()} == {("7", "new"), ("8", "other")}
+
+
 def test_gainers_and_losers_are_ranked_apart(spark):
     changes = [("a", 5.0), ("b", -3.0), ("c", 0.0), ("d", None), ("e", 5.0), ("f", 9.0), ("g", -7.5)]
     columns = "card_id string, change_pct double, name string, set_name string, start_usd double, end_usd double"
