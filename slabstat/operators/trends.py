@@ -78,6 +78,12 @@ def _monday(day: str) -> Column:
     return F.date_sub(F.next_day(day, "Mon"), 7)
 
 
+def _correlation(x: str, y: str) -> Column:
+    """Pearson correlation of two columns in an aggregation; null, not an error, where either is constant."""
+    spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    return F.try_divide(F.regr_sxy(y, x), spread)
+
+
 def interest_price_lead(interest: DataFrame, snapshots: DataFrame, max_lag: int = 4, min_pairs: int = 3) -> DataFrame:
     """Correlation of a card's weekly search interest with its PSA 10 price some weeks later.
 
@@ -104,7 +110,7 @@ def interest_price_lead(interest: DataFrame, snapshots: DataFrame, max_lag: int
         .groupBy("tcgplayer_id", "lag_weeks")
         .agg(
             F.count(F.lit(1)).alias("pairs"),
-            F.when(varies, F.round(F.corr("_interest", "_usd"), 4)).alias("correlation"),
+            F.when(varies, F.round(_correlation("_interest", "_usd"), 4)).alias("correlation"),
         )
         .filter(F.col("pairs") >= min_pairs)
     )

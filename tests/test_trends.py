@@ -137,3 +137,18 @@ def test_price_history_has_one_price_a_day(spark, request, which):
     assert rows and len({(r.tcgplayer_id, r.captured_on) for r in rows}) == len(rows)
     assert all(r.market_usd is not None for r in rows)
     assert {r.feed for r in rows} <= {"sets", "watch", "search", "mover_detail"}
+
+
+def test_interest_lead_of_constant_series_is_unknown(spark):
+    days = [datetime.date(2025, 1, 6 + 7 * week) for week in range(4)]
+    searched = {"even": [5, 5, 5, 5], "flat": [1, 2, 3, 4], "both": [1, 2, 3, 4]}
+    paid = {"even": [1, 2, 3, 4], "flat": [7, 7, 7, 7], "both": [4, 3, 2, 1]}
+    interest = table(spark, "card_interest", [
+        {"search_term": card, "trend_date": day, "captured_on": days[-1], "tcgplayer_id": card, "interest_mx": value}
+        for card, values in searched.items() for day, value in zip(days, values)])
+    prices = table(spark, "grade_snapshots", [
+        {"tcgplayer_id": card, "captured_on": day, "grade": "psa10", "median_usd": Decimal(value)}
+        for card, values in paid.items() for day, value in zip(days, values)])
+    assert found(trends.interest_price_lead(interest, prices)) == [
+        ("both", 0, 4, -1.0), ("both", 1, 3, -1.0), ("even", 0, 4, None), ("even", 1, 3, None), ("flat", 0, 4, None), ("flat", 1, 3, None),
+    ]
