@@ -28,7 +28,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slabstat.llm.arrow_text import Words, by_bytes, hash_ngrams, hash_words, mix_bits
@@ -102,18 +102,22 @@ def _keys(hashes: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarra
     Of ``s`` n-grams two similar sets share at least ``percent``.  So if the first
     of them to be shared came later than place ``s - percent * s``, too few would
     be left.  A key holds one of these n-grams and the class of the set's size; a
-    set near the top of its class also joins the next one.
+    set near the top of its class also joins the next one.  There it only has to
+    meet the larger sets of that class, with which it must share more.
     """
     sizes = np.diff(cuts)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    early = np.arange(len(hashes)) - cuts[owner] <= sizes[owner] - -(-sizes[owner] * percent // 100)
-    hashes, owner = hashes[early], owner[early]
+    place = np.arange(len(hashes)) - cuts[owner]
     tops = np.floor(float(CLASS_RATIO) ** np.arange(1, 63))
     level = np.searchsorted(tops, sizes)
     reach = np.searchsorted(tops, sizes * 100 // percent)
     keys, owners = [], []
     for step in range(int((reach - level).max(initial=0)) + 1):
-        joins = (level + step <= reach)[owner]
+        shared = -(-sizes * percent // 100)
+        if step:
+            larger = tops[level + step - 1].astype(np.int64) + 1
+            shared = -(-(sizes + larger) * percent // (100 + percent))
+        joins = (level + step <= reach)[owner] & (place <= (sizes - shared)[owner])
         keys.append(mix_bits(hashes[joins] ^ mix_bits((level + step + 1)[owner[joins]].astype(np.uint64))))
         owners.append(owner[joins])
     return np.concatenate(keys), np.concatenate(owners)
@@ -213,8 +217,9 @@ def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _search(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links among the texts of each search."""
-    for rows in _runs_of(batches, "search"):
+    """Links among the texts of each search; rows with the same id are one document."""
+    for run in _runs_of(batches, "search"):
+        rows = list({row["doc_id"]: row for row in run}.values())
         hashes, cuts = ngram_sets(pa.array([row["text"] for row in rows], pa.large_string()), n)
         yield _pair_batch([(rows[i]["doc_id"], rows[j]["doc_id"]) for i, j in _links(hashes, cuts, percent)])
 
@@ -255,8 +260,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
 
     # Sets are known by their marks here, so that copies share everything and meet nobody.
     keys = with_words.select("mark", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("top")).filter("low < top")
-    met = store.stage("met", keys.join(shared, "key").select("key", "mark", "low").distinct())
+    met = store.stage("met", _of_several(keys, "key", "mark", "low").distinct())
 
     stars = store.stage("stars", _stars(met, sets, percent))
     first = store.stage("links", _searched(docs, stars, n, percent))
@@ -271,6 +275,13 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     return grouped.select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
+def _of_several(rows: DataFrame, key: str, value: str, low: str) -> DataFrame:
+    """Rows whose ``key`` comes with more than one ``value``, with the smallest of these as ``low``; shuffles them once."""
+    of_key = Window.partitionBy(key)
+    ends = rows.withColumn(low, F.min(value).over(of_key)).withColumn("_top", F.max(value).over(of_key))
+    return ends.filter(F.col(low) < F.col("_top")).drop("_top")
+
+
 def _stars(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each set one set of its groups that may be similar: a, b.  Sets of a group are compared with its first one only."""
     ends = met.filter("mark > low").select("mark", "low").distinct()
@@ -284,10 +295,12 @@ def _stars(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _left_over(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar in groups whose sets are not all connected yet: a, b."""
     parts = sets.join(found, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-    members = met.select("key", "mark").join(parts, "mark")
-    apart = members.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other")).filter("one < other")
+    # Points are large, so only members of such groups get theirs.
+    members = met.select("key", "mark").join(parts.select("mark", "part"), "mark")
     return (
-        members.join(apart.select("key"), "key")
+        _of_several(members, "key", "part", "one")
+        .select("key", "mark")
+        .join(parts, "mark")
         .select("key", "id", "part", "n_shingles", "point")
         .repartition("key")
         .sortWithinPartitions("key")
@@ -306,7 +319,7 @@ def _searched(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
         .unionByName(around.select(F.col("b").alias("id"), "b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")))
     )
     sent = places.groupBy("id").agg(F.collect_list(F.concat_ws("/", "b", "tile")).alias("searches"))
-    texts = docs.join(sent_if_small(sent, places), F.col("doc_id") == F.col("id")).dropDuplicates(["doc_id"])
+    texts = docs.join(sent_if_small(sent, places), F.col("doc_id") == F.col("id"))
     return (
         texts.select("doc_id", "text", F.explode("searches").alias("search"))
         .repartition("search")
