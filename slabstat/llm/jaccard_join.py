@@ -205,8 +205,8 @@ def _links(hashes: np.ndarray, cuts: np.ndarray, percent: int) -> Iterator[tuple
 
 
 def _runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
-    """Rows with the same key, which follow one another."""
-    rows = (row for batch in batches for row in batch.to_pylist())
+    """Rows with the same key, which follow one another.  Python objects are made for few rows beyond these."""
+    rows = (row for batch in batches for at in range(0, len(batch), TILE) for row in batch.slice(at, TILE).to_pylist())
     for _, run in groupby(rows, key=lambda row: row[key]):
         yield list(run)
 

@@ -29,11 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from slabstat.llm.arrow_text import by_bytes
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ "
-# Distinct pieces of text, and pairs of tokens, that a Python worker remembers at most.
-REMEMBERED = 500_000
+# What a Python worker remembers at most, as every core has a worker of its own: distinct pieces of text, and pairs
+# of tokens.  Pieces of more characters seldom come again.
+REMEMBERED = 100_000
+REMEMBERED_PAIRS = 250_000
+REMEMBERED_LENGTH = 32
 
 
 class Vocabulary:
@@ -79,7 +84,9 @@ class Encoder(dict):
         self.automaton.make_automaton()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = array("i", self.encode(piece)).tobytes()
+        ids = array("i", self.encode(piece)).tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = ids
         return ids
 
     def encode_text(self, text: str) -> bytes:
@@ -128,7 +135,7 @@ class Encoder(dict):
         """Keep memory bounded, whatever the texts."""
         if len(self) > REMEMBERED:
             self.clear()
-        if self.tested > REMEMBERED:
+        if self.tested > REMEMBERED_PAIRS:
             self.tested = 0
             for tests in self.after.values():
                 tests.clear()
@@ -186,8 +193,7 @@ def encode(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model.value)
-        small = (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500))
-        coded = encode_batches(small, encoder)
+        coded = encode_batches(by_bytes(batches), encoder)
         for batch in decode_batches(coded, encoder.vocabulary) if decode else coded:
             yield batch.drop_columns(["text"])
 

@@ -175,6 +175,33 @@ def test_tokens_equal_those_of_the_library(docs, texts):
         assert (row.ids, row.decoded) == (ids, model.decode(ids))
 
 
+def test_encoder_remembers_little():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], piece_tokens.MODEL_FILE), "rb") as file:
+        encoder = piece_tokens.Encoder(piece_tokens.Vocabulary(file.read()))
+    encoder.encode_text("ab" * 5000 + " word")
+    assert list(encoder) == [" word"]
+    encoder.update((str(i), b"") for i in range(150_000))
+    encoder.forget()
+    assert not encoder
+
+
+def test_groups_are_read_a_few_rows_at_a_time():
+    made = []
+
+    class Batch(list):
+        def slice(self, at, length):
+            return Batch(self[at : at + length])
+
+        def to_pylist(self):
+            made.append(len(self))
+            return list(self)
+
+    runs = jaccard_join._runs_of(iter([Batch({"key": i // 2} for i in range(10_000))]), "key")
+    assert next(runs) == [{"key": 0}] * 2
+    assert sum(made) < 1000
+    assert sum(map(len, runs)) == 9998
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     rows = [
