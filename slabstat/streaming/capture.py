@@ -5,7 +5,8 @@ micro-batch is folded in by ``foreachBatch``:
 
 1. the micro-batch is staged (written once, then read back) so that the
    several feeds read it without recomputation and a lost executor only
-   re-reads files;
+   re-reads files; its responses are dealt evenly, so that parsing them keeps
+   every core busy however few files have landed;
 2. responses that are not usable are written to a quarantine folder under
    the batch id (overwritten on a retry, so never doubled);
 3. graded feeds (set pages, watch lookups, dashboard searches, market movers)
@@ -42,6 +43,8 @@ CATALOG_FEEDS = ("catalog",)
 CARD_TABLES = ("graded_cards", "catalog_cards")
 ORDER = "_seq"
 FIRST = "_first_seq"
+# Parts that a micro-batch is staged in, for each core: some more than one, so that none waits long for the last.
+PARTS_PER_CORE = 2
 
 
 def _columns(table: str) -> list[str]:
@@ -139,7 +142,9 @@ class CaptureStream:
     # -- per micro-batch --------------------------------------------------
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
-        staged = self.store.stage(f"batch-{batch_id}", batch.select(*RESPONSES.fieldNames()))
+        parts = PARTS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        dealt = batch.select(*RESPONSES.fieldNames()).repartition(parts, "seq", "run_id", "request_key")
+        staged = self.store.stage(f"batch-{batch_id}", dealt)
         verdicts = landing.response_validation(staged)
         (
             verdicts.filter(F.col("verdict") != "ok")

@@ -56,3 +56,11 @@ def test_streamed_cards_equal_batch_cards(spark, split):
     numbers = {r.tcgplayer_id: r.number for r in stream.table("graded_cards").collect()}
     assert numbers == {"old": "0", "new": "3"}
     assert {r.card_id: r.number for r in stream.table("catalog_cards").collect()} == {"old": "0", "new": "1"}
+
+
+def test_responses_of_one_file_are_dealt_to_several_tasks(spark, monkeypatch):
+    stream = CaptureStream(spark, Store.for_run(spark, "dealt"), {}, feeds=("search",))
+    files = []
+    monkeypatch.setattr(stream, "_fold_graded", lambda batch: files.extend(batch.inputFiles()))
+    stream.fold(spark.createDataFrame(GRADED * 20, RESPONSES).coalesce(1), 0)
+    assert len(files) > 1
