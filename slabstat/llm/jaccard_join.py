@@ -12,10 +12,18 @@ similar enough share at least one of their first few.  The order begins with
 n-grams of rare words, which few other documents share.  Sets of similar size
 with such an n-gram in common are a group.
 
+Near copies meet in many groups, of which one is kept where all have the same members.
+
 1. Every set is compared with one other set of its groups, the centre of a star.
    This connects most near copies, however many there are.
 2. Groups that still hold several parts are searched by tree, and the pairs it
-   finds decide by their sets.
+   finds decide by their sets.  First come only as many pairs as could connect
+   all parts of a group, the most alike before others; then every pair between
+   the parts that are left.
+
+Before sets are read again, a pair must also pass by its odd counts: the groups, now
+about two for each n-gram, that have an odd number of a set's n-grams.  Where
+only one of two sets has an odd number, they differ by an n-gram at least.
 
 Copies are represented by one of them throughout.
 """
@@ -43,6 +51,7 @@ WORD_BITS = 18
 CLASS_RATIO = 2
 COORDINATES = 64
 FANOUT = 8
+MAX_ODD_BITS = 1 << 15
 # Texts that one search takes at most, on average.
 TILE = 256
 
@@ -145,9 +154,10 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int, counts: n
                 pa.array(set_id, pa.string()),
                 pa.array(sums.view(np.int64)),
                 pa.FixedSizeListArray.from_arrays(count_points(hashes, cuts).ravel(), COORDINATES).cast(pa.list_(pa.int32())),
+                pa.array(odd_counts(hashes, cuts), pa.binary()),
                 lists,
             ],
-            names=["doc_id", "n_shingles", "set_id", "mark", "point", "keys"],
+            names=["doc_id", "n_shingles", "set_id", "mark", "point", "odd", "keys"],
         )
 
 
@@ -159,6 +169,22 @@ def count_points(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return points.reshape(-1, COORDINATES).astype(np.int32)
 
 
+def odd_counts(hashes: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """A bit for each of a set's groups: whether it has an odd number of n-grams.  Larger sets have more groups."""
+    sizes = np.diff(cuts)
+    bits = np.clip(2 ** np.ceil(np.log2(2 * np.maximum(sizes, 1))), 64, MAX_ODD_BITS).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(bits)])
+    group = (mix_bits(hashes) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(np.repeat(starts[:-1], sizes) + group, minlength=starts[-1]) & 1).tobytes()
+    return [packed[start // 8 : end // 8] for start, end in zip(starts, starts[1:])]
+
+
+def in_equal_groups(odd: list[bytes]) -> np.ndarray:
+    """Odd counts of several sets as rows of a matrix, for the number of groups that the smallest of them has."""
+    shortest = min(map(len, odd))
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, shortest // 8)) for bits in odd])
+
+
 class CountTree:
     """A packed R-tree of n-gram sets as points of group counts."""
 
@@ -172,20 +198,24 @@ class CountTree:
             starts = np.arange(0, len(smallest), FANOUT)
             self.levels.append((np.maximum.reduceat(corners, starts), smallest[starts]))
 
-    def near(self, i: int, percent: int) -> np.ndarray:
-        """Sets after the ``i``-th in order that may share ``percent`` of the union with it, by their points."""
+    def near(self, i: int, percent: int, earlier: bool = False) -> np.ndarray:
+        """Sets after the ``i``-th in order that may share ``percent`` of the union with it, by their points.
+
+        With ``earlier``, those before it too.
+        """
         point, size = self.levels[0][0][i], int(self.levels[0][1][i])
+        first, least = (0, -(-size * percent // 100)) if earlier else (i, size)
         boxes = np.arange(len(self.levels[-1][1]))
         for level in range(len(self.levels) - 1, -1, -1):
             corners, smallest = self.levels[level]
-            # Sets come in order of size, so no box before this set's own one is wanted, nor one of much larger sets.
-            boxes = boxes[(boxes >= i // FANOUT**level) & (smallest[boxes] * percent <= size * 100)]
+            # Sets come in order of size, so no box before that of the first set is wanted, nor one of much larger sets.
+            boxes = boxes[(boxes >= first // FANOUT**level) & (smallest[boxes] * percent <= size * 100)]
             shared = np.minimum(corners[boxes], point).sum(axis=1)
-            boxes = boxes[shared * (100 + percent) >= percent * (size + np.maximum(smallest[boxes], size))]
+            boxes = boxes[shared * (100 + percent) >= percent * (size + np.maximum(smallest[boxes], least))]
             if level:
                 boxes = (boxes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 boxes = boxes[boxes < len(self.levels[level - 1][1])]
-        return boxes[boxes > i]
+        return boxes[boxes != i] if earlier else boxes[boxes > i]
 
 
 def _links(hashes: np.ndarray, cuts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -224,17 +254,32 @@ def _search(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator
         yield _pair_batch([(rows[i]["doc_id"], rows[j]["doc_id"]) for i, j in _links(hashes, cuts, percent)])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of each group that may be similar by their points, but for pairs that are already connected."""
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int, spanning: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs between the parts of each group that may be similar by their points and odd counts.
+
+    With ``spanning``, only as many as it takes to connect these parts, and for each set the most alike first.
+    """
     for rows in _runs_of(batches, "key"):
         tree = CountTree(np.array([row["point"] for row in rows], dtype=np.int32), np.array([row["n_shingles"] for row in rows]))
         ids, parts = (np.array([rows[i][column] for i in tree.order]) for column in ("id", "part"))
+        odd, sizes = in_equal_groups([rows[i]["odd"] for i in tree.order]), tree.levels[0][1]
+        part = np.unique(parts, return_inverse=True)[1]
+        # Every pair has a set outside the largest part, so those in it need no search of their own.
+        largest = part == np.bincount(part).argmax()
         pairs = []
-        for i in range(len(rows)):
-            near = tree.near(i, percent)
-            pairs += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in near[parts[near] != parts[i]]]
+        for i in np.flatnonzero(~largest):
+            near = tree.near(i, percent, earlier=True)
+            near = near[(part[near] != part[i]) & (largest[near] | (near > i))]
+            differ = np.bitwise_count(odd[near] ^ odd[i]).sum(axis=1, dtype=np.int64)
+            alike = differ * (100 + percent) <= (100 - percent) * (sizes[near] + sizes[i])
+            near = near[alike][np.argsort(differ[alike], kind="stable")]
+            while spanning and len(near):
+                pairs.append((i, near[0]))
+                part[part == part[near[0]]] = part[i]
+                near = near[part[near] != part[i]]
+            pairs += [(i, j) for j in near]
         if pairs:
-            yield _pair_batch(pairs)
+            yield _pair_batch([(max(ids[i], ids[j]), min(ids[i], ids[j])) for i, j in pairs])
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -249,25 +294,29 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     store = Store.for_run(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     describe = partial(_describe, n=n, percent=percent, counts=word_counts(docs))
-    schema = "doc_id long, n_shingles long, set_id string, mark long, point array<int>, keys array<long>"
+    schema = "doc_id long, n_shingles long, set_id string, mark long, point array<int>, odd binary, keys array<long>"
     described = store.stage("sets", docs.mapInArrow(describe, schema))
     with_words = described.filter("n_shingles > 0")
     copies = store.stage(
         "copies",
-        with_words.groupBy("set_id", "mark", "n_shingles", "point").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")),
+        with_words.groupBy("set_id", "mark", "n_shingles", "point", "odd").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
+        ),
     )
-    sets = copies.filter("first_id IS NOT NULL").select(F.col("first_id").alias("id"), "mark", "n_shingles", "point")
+    sets = copies.filter("first_id IS NOT NULL").select(F.col("first_id").alias("id"), "mark", "n_shingles", "point", "odd")
 
     # Sets are known by their marks here, so that copies share everything and meet nobody.
     keys = with_words.select("mark", F.explode("keys").alias("key"))
-    met = store.stage("met", _of_several(keys, "key", "mark", "low").distinct())
+    met = store.stage("groups", _of_different_members(store.stage("met", _of_several(keys, "key", "mark", "low").distinct())))
 
-    stars = store.stage("stars", _stars(met, sets, percent))
-    first = store.stage("links", _searched(docs, stars, n, percent))
-    pairs = store.stage("pairs", _left_over(met, sets, connected(first, store), percent))
-    links = connected(first.unionByName(_searched(docs, pairs, n, percent)), store)
+    links = _searched(docs, store.stage("stars", _stars(met, sets, percent)), n, percent)
+    found = connected(links, store)
+    for spanning in (True, False):
+        pairs = store.stage("pairs", _left_over(met, sets, found, percent, spanning))
+        links = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        found = connected(links.unionByName(_searched(docs, pairs, n, percent)), store)
 
-    of_copies = copies.join(links.withColumnRenamed("id", "first_id"), "first_id", "left").select(
+    of_copies = copies.join(found.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", "n_copies", F.coalesce("component", "first_id").alias("component_id")
     )
     grouped = join_groups(with_words.select("doc_id", "n_shingles", "set_id"), store.stage("found", of_copies), "set_id", "n_copies")
@@ -282,6 +331,13 @@ def _of_several(rows: DataFrame, key: str, value: str, low: str) -> DataFrame:
     return ends.filter(F.col(low) < F.col("_top")).drop("_top")
 
 
+def _of_different_members(met: DataFrame) -> DataFrame:
+    """One group of all that have the same members: ``met (key, mark, ...)`` has each member of a group once."""
+    members = [F.bit_xor(F.xxhash64("mark", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
+    groups = met.groupBy("key").agg(*members, F.count("*").alias("n"))
+    return met.join(groups.groupBy("members_0", "members_1", "n").agg(F.min("key").alias("key")), "key", "left_semi")
+
+
 def _stars(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each set one set of its groups that may be similar: a, b.  Sets of a group are compared with its first one only."""
     ends = met.filter("mark > low").select("mark", "low").distinct()
@@ -292,8 +348,8 @@ def _stars(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return ends.join(a, "mark").join(b, "low").filter(alike).groupBy("a").agg(F.min_by("b", "low").alias("b"))
 
 
-def _left_over(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar in groups whose sets are not all connected yet: a, b."""
+def _left_over(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """Pairs that may be similar in groups whose sets are not all connected yet: a, b.  See ``_candidates``."""
     parts = sets.join(found, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
     # Points are large, so only members of such groups get theirs.
     members = met.select("key", "mark").join(parts.select("mark", "part"), "mark")
@@ -301,10 +357,10 @@ def _left_over(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int)
         _of_several(members, "key", "part", "one")
         .select("key", "mark")
         .join(parts, "mark")
-        .select("key", "id", "part", "n_shingles", "point")
+        .select("key", "id", "part", "n_shingles", "point", "odd")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_candidates, percent=percent), "a long, b long")
+        .mapInArrow(partial(_candidates, percent=percent, spanning=spanning), "a long, b long")
         .distinct()
     )
 
