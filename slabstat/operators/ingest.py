@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabstat.operators.flatten import (
@@ -45,15 +45,17 @@ def reduce_batch_keep_seq(rows: DataFrame, keys: list[str], order: list[str]) ->
     return reduce_batch(rows, keys, order).withColumnRenamed("seq", "_seq")
 
 
-def reduce_catalog_rows(rows: DataFrame) -> DataFrame:
-    """Per card: updated columns from the highest seq, kept columns from the lowest."""
+def reduce_catalog_rows(rows: DataFrame, *others: Column) -> DataFrame:
+    """Per card: updated columns from the highest seq, kept columns from the lowest, and ``others``, which are aggregates."""
     return (
         rows.groupBy("card_id")
         .agg(
             F.max_by(F.struct(*CATALOG_UPDATED), "seq").alias("_new"),
             F.min_by(F.struct(*CATALOG_KEPT), "seq").alias("_first"),
+            *others,
         )
-        .select("card_id", "_new.*", "_first.*")
+        .select("*", "_new.*", "_first.*")
+        .drop("_new", "_first")
     )
 
 

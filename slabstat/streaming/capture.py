@@ -178,9 +178,7 @@ class CaptureStream:
         if pages.isEmpty():
             return
         cards, prices = ing.catalog_rows(pages)
-        card_batch = ing.reduce_catalog_rows(cards).join(
-            cards.groupBy("card_id").agg(F.max("seq").alias(ORDER), F.min("seq").alias(FIRST)), "card_id"
-        )
+        card_batch = ing.reduce_catalog_rows(cards, F.max("seq").alias(ORDER), F.min("seq").alias(FIRST))
         self._merge_cards("catalog_cards", card_batch, ing.CATALOG_UPDATED, ing.CATALOG_KEPT)
         price_batch = ing.reduce_batch_keep_seq(
             prices.select("seq", *_columns("variant_snapshots")), KEYS["variant_snapshots"], ["seq"]

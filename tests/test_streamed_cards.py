@@ -4,6 +4,7 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from slabstat.operators import ingest as ing
 from slabstat.sources.tables import RESPONSES, SCHEMAS
@@ -64,3 +65,12 @@ def test_responses_of_one_file_are_dealt_to_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(stream, "_fold_graded", lambda batch: files.extend(batch.inputFiles()))
     stream.fold(spark.createDataFrame(GRADED * 20, RESPONSES).coalesce(1), 0)
     assert len(files) > 1
+
+
+def test_catalog_cards_are_reduced_with_further_aggregates(spark):
+    fields = ["card_id", "seq", *ing.CATALOG_UPDATED, *ing.CATALOG_KEPT]
+    made_up = [("a", seq, *[f"{name}{seq}" for name in fields[2:]]) for seq in (2, 1, 3)]
+    ends = F.max("seq").alias("newest"), F.min("seq").alias("oldest")
+    [card] = ing.reduce_catalog_rows(spark.createDataFrame(made_up, fields), *ends).collect()
+    expected = {name: f"{name}3" for name in ing.CATALOG_UPDATED} | {name: f"{name}1" for name in ing.CATALOG_KEPT}
+    assert card.asDict() == expected | {"card_id": "a", "newest": 3, "oldest": 1}
