@@ -21,13 +21,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(F.broadcast(hot), key).unionByName(rest.join(groups.filter(~is_hot), key))
 
 
-def sent_if_small(ids: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+def sent_if_small(ids: DataFrame, entries: int | None = None) -> DataFrame:
     """Mark a table of ids to be sent to every executor where it has few rows; a larger one is joined by shuffle.
 
     This spares shuffling the texts that it is joined with.  Where rows hold
-    lists, ``entries`` has a row for each of their elements.
+    lists, ``entries`` is how many elements these have at most.
     """
-    return F.broadcast(ids) if (ids if entries is None else entries).count() <= MAX_SENT_ROWS else ids
+    return F.broadcast(ids) if (ids.count() if entries is None else entries) <= MAX_SENT_ROWS else ids
 
 
 def connected(links: DataFrame, store: Store) -> DataFrame:
@@ -37,17 +37,21 @@ def connected(links: DataFrame, store: Store) -> DataFrame:
     single one, to the smallest of its component (the alternating star method).
     Every step keeps the components as they are and takes one pass over the
     links, and the number of steps grows with the logarithm of the size of the
-    largest component.
+    largest component.  Links that have this form already take no step.
     """
     links = store.stage("links", _downward(links.select(F.col("a").cast("long"), F.col("b").cast("long"))))
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = state
+    while not _in_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links = store.stage("links", _to_smallest(_to_smallest_of_all(both)))
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def _in_stars(links: DataFrame) -> bool:
+    """Whether every id has either one link, to a smaller id, or links to larger ids only."""
+    larger = links.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    smaller = links.select(F.col("b").alias("id"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    ends = larger.unionByName(smaller).groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return ends.filter("down + up > 1").count() == 0
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -313,6 +313,8 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     found = connected(links, store)
     for spanning in (True, False):
         pairs = store.stage("pairs", _left_over(met, sets, found, percent, spanning))
+        if pairs.isEmpty():
+            break
         links = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
         found = connected(links.unionByName(_searched(docs, pairs, n, percent)), store)
 
@@ -375,7 +377,8 @@ def _searched(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
         .unionByName(around.select(F.col("b").alias("id"), "b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")))
     )
     sent = places.groupBy("id").agg(F.collect_list(F.concat_ws("/", "b", "tile")).alias("searches"))
-    texts = docs.join(sent_if_small(sent, places), F.col("doc_id") == F.col("id"))
+    # There are no more tiles than pairs, so at most two places for each pair.
+    texts = docs.join(sent_if_small(sent, 2 * pairs.count()), F.col("doc_id") == F.col("id"))
     return (
         texts.select("doc_id", "text", F.explode("searches").alias("search"))
         .repartition("search")
